@@ -1,0 +1,113 @@
+"""Deterministic weighted k-means on NumPy arrays.
+
+This is the per-group kernel that Spark runs inside ``applyInPandas``: the
+input is one group's distinct vectors with their row counts (weights), so the
+k-means objective is the same as over the rows themselves.
+
+Initial centres are spread over the vectors sorted by coordinate sum, then by
+value: centre ``i`` starts at sorted position ``floor((2i+1)·d / 2k)``.  Lloyd
+iterations assign each vector to its nearest centre (ties to the lower
+index), move each centre to its cluster's weighted mean, keep an empty
+cluster's centre in place, and stop when no assignment changes.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+MAX_ITERATIONS = 1000
+_CHUNK = 8192
+
+
+def sorted_order(points: np.ndarray) -> np.ndarray:
+    keys = [points[:, j] for j in range(points.shape[1] - 1, -1, -1)]
+    keys.append(points.sum(axis=1))
+    return np.lexsort(keys)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    out = np.empty(len(points), dtype=np.int64)
+    for start in range(0, len(points), _CHUNK):
+        block = points[start:start + _CHUNK]
+        dist = ((block[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        out[start:start + _CHUNK] = dist.argmin(axis=1)
+    return out
+
+
+def weighted_means(points, weights, labels, centres):
+    k, dim = centres.shape
+    mass = np.bincount(labels, weights=weights, minlength=k)
+    sums = np.zeros((k, dim))
+    for j in range(dim):
+        sums[:, j] = np.bincount(labels, weights=weights * points[:, j], minlength=k)
+    new = centres.copy()
+    filled = mass > 0
+    new[filled] = sums[filled] / mass[filled, None]
+    return new
+
+
+def fit(points: np.ndarray, weights: np.ndarray, k: int,
+        max_iterations: int = MAX_ITERATIONS, init: np.ndarray | None = None):
+    """Cluster ``points`` (d x D) into at most ``k`` clusters.
+
+    Returns ``(labels, centres)`` where ``centres[labels[i]]`` is the weighted
+    mean of the cluster of point ``i``.  With ``d <= k`` every point is its own
+    cluster.
+    """
+    points = np.asarray(points, dtype=float)
+    weights = np.asarray(weights, dtype=float)
+    d = len(points)
+    if d == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, points.shape[1] if points.ndim == 2 else 1))
+    if d <= k and init is None:
+        return np.arange(d, dtype=np.int64), points.copy()
+    if init is None:
+        order = sorted_order(points)
+        picks = (2 * np.arange(k) + 1) * d // (2 * k)
+        centres = points[order[picks]].copy()
+    else:
+        centres = np.asarray(init, dtype=float).copy()
+    labels = nearest(points, centres)
+    for _ in range(max_iterations):
+        centres = weighted_means(points, weights, labels, centres)
+        new_labels = nearest(points, centres)
+        if np.array_equal(new_labels, labels):
+            break
+        labels = new_labels
+    centres = weighted_means(points, weights, labels, centres)
+    return labels, centres
+
+
+def compact(labels: np.ndarray, centres: np.ndarray):
+    """Renumber clusters 0..m-1 over the non-empty ones, keeping their order."""
+    used = np.unique(labels)
+    remap = np.full(len(centres), -1, dtype=np.int64)
+    remap[used] = np.arange(len(used))
+    return remap[labels], centres[used]
+
+
+def tier_ranks(values: np.ndarray, tiers: int) -> np.ndarray:
+    """Rank of each value after 1-D k-means into ``tiers`` ordered tiers.
+
+    Values are counted once each (duplicates count as separate points).  The
+    tier with the highest mean gets ``tiers``; the others count down by one.
+    """
+    values = np.asarray(values, dtype=float)
+    if len(values) == 0:
+        return np.zeros(0, dtype=np.int64)
+    distinct, counts = np.unique(values, return_counts=True)
+    labels, centres = fit(distinct[:, None], counts.astype(float), max(1, tiers))
+    labels, centres = compact(labels, centres)
+    tier_values = centres[:, 0]
+    order = np.argsort(-tier_values, kind="stable")
+    dense = np.empty(len(tier_values), dtype=np.int64)
+    rank_pos = 0
+    prev = None
+    for pos, t in enumerate(order):
+        if prev is None or tier_values[t] != prev:
+            rank_pos += 1
+            prev = tier_values[t]
+        dense[t] = rank_pos
+    tier_rank = tiers + 1 - dense
+    lookup = {v: tier_rank[labels[i]] for i, v in enumerate(distinct)}
+    return np.array([lookup[v] for v in values], dtype=np.int64)

@@ -1,0 +1,8 @@
+"""DuckDB SQL stating the results of jobs that SQL can express.
+
+Each query reads the input tables as views named after them and returns the
+same rows as the job of the same name.  They serve as independent checks of
+the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
