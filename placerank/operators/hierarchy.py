@@ -86,3 +86,51 @@ def children_bounds(places: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.min("x").alias("xmin"), F.max("x").alias("xmax"),
                  F.min("y").alias("ymin"), F.max("y").alias("ymax"),
                  F.count(F.lit(1)).alias("child_points")))
+
+
+# Reference SQL (DuckDB) over views ``places`` (the ingested place table) and
+# ``place_edges``: the counted links.
+RESOLVED_HIERARCHY_SQL = """
+WITH e AS (
+  SELECT CASE WHEN regexp_matches(coalesce(parent_guid, ''), '^\\s*$') THEN NULL ELSE parent_guid END AS parent_guid,
+         CASE WHEN regexp_matches(coalesce(child_guid, ''), '^\\s*$') THEN NULL ELSE child_guid END AS child_guid
+  FROM place_edges),
+one_edge AS (
+  SELECT child_guid, min(parent_guid) AS parent_guid FROM e
+  WHERE child_guid IS NOT NULL GROUP BY child_guid HAVING count(*) = 1),
+owners AS (
+  SELECT guid, min(poi_id) AS poi_id FROM places
+  WHERE guid IS NOT NULL GROUP BY guid HAVING count(*) = 1)
+SELECT c.poi_id AS child_id, p.poi_id AS parent_id, pl.name AS child_name,
+       pl.sub_category AS child_sub_category
+FROM one_edge o
+JOIN owners c ON c.guid = o.child_guid
+JOIN owners p ON p.guid = o.parent_guid
+JOIN places pl ON pl.poi_id = c.poi_id
+"""
+
+# Reference SQL over views ``places`` and ``links`` (resolved links): per-parent counts.
+STRUCTURE_STATS_SQL = """
+SELECT l.parent_id AS poi_id, any_value(p.name) AS name, any_value(p.city) AS city,
+  any_value(p.sub_category) AS sub_category, any_value(p.x) AS x, any_value(p.y) AS y,
+  0::BIGINT AS area, count(*)::BIGINT AS child_count,
+  count(*) FILTER (WHERE coalesce(child_sub_category = '大门', false)
+                   OR (ends_with(trim(child_name), '门') AND NOT coalesce(child_sub_category = '景点', false)))::BIGINT
+    AS door_count,
+  count(*) FILTER (WHERE coalesce(child_sub_category = '停车场', false))::BIGINT AS parking_count,
+  count(*) FILTER (WHERE coalesce(child_sub_category = '景点', false))::BIGINT AS scenery_count,
+  count(*) FILTER (WHERE coalesce(child_sub_category = '楼号', false) OR ends_with(trim(child_name), '楼'))::BIGINT
+    AS building_count,
+  list_sort(list(child_id)) AS child_ids
+FROM links l JOIN places p ON p.poi_id = l.parent_id
+GROUP BY l.parent_id
+"""
+
+# Reference SQL over views ``places`` and ``links``: box of the children's points.
+CHILDREN_BOUNDS_SQL = """
+SELECT l.parent_id AS poi_id, min(c.x) AS xmin, max(c.x) AS xmax, min(c.y) AS ymin, max(c.y) AS ymax,
+       count(*)::BIGINT AS child_points
+FROM links l JOIN places c ON c.poi_id = l.child_id
+WHERE c.x IS NOT NULL AND c.y IS NOT NULL
+GROUP BY l.parent_id
+"""

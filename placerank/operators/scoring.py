@@ -184,3 +184,32 @@ def weighted_scores(scores: DataFrame, weights: DataFrame) -> DataFrame:
     weighted = F.zip_with(F.col("scores"), checked, lambda s, wt: s.cast("double") * wt)
     return joined.select("poi_id", "city", "category", weighted.alias("weighted")).withColumn(
         "weighted_score", F.aggregate("weighted", F.lit(0.0), lambda acc, v: acc + v))
+
+
+# Reference SQL (DuckDB) over the raw ``category_weights`` table: weight vectors.
+PARSE_CATEGORY_WEIGHTS_SQL = """
+SELECT category, [w_category, w_tag, w_mention, w_grade, w_comment, w_price, w_area, w_child, w_door,
+                  w_parking, w_scenery, w_building]::DOUBLE[] AS weights
+FROM category_weights
+"""
+
+# Reference SQL over the raw ``score_rules`` table: typed step functions.
+PARSE_SCORE_RULES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM score_rules),
+s AS (
+  SELECT category, sub_category, category_score, f.feature, f.spec FROM r,
+  unnest([
+    {'feature': 'mention', 'spec': mention_spec}, {'feature': 'grade', 'spec': grade_spec},
+    {'feature': 'comment', 'spec': comment_spec}, {'feature': 'price', 'spec': price_spec},
+    {'feature': 'area', 'spec': area_spec}, {'feature': 'child', 'spec': child_spec},
+    {'feature': 'door', 'spec': door_spec}, {'feature': 'parking', 'spec': parking_spec},
+    {'feature': 'scenery', 'spec': scenery_spec}, {'feature': 'building', 'spec': building_spec}]) AS t(f))
+SELECT category, sub_category, feature, category_score,
+  CASE WHEN trim(coalesce(spec, '')) = '' THEN NULL ELSE
+    list_transform(string_split(split_part(spec, '|', 1), ','),
+                   lambda e: CASE WHEN trim(e) = '' THEN 0 ELSE TRY_CAST(trim(e) AS INTEGER) END) END AS cuts,
+  CASE WHEN trim(coalesce(spec, '')) = '' THEN NULL ELSE
+    list_transform(string_split(split_part(spec, '|', 2), ','),
+                   lambda e: CASE WHEN trim(e) = '' THEN 0 ELSE TRY_CAST(trim(e) AS INTEGER) END) END AS scores
+FROM s
+"""

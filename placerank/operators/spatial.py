@@ -210,3 +210,43 @@ def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> D
             .groupBy("area_id")
             .agg(F.sum("rows").cast("bigint").alias("point_rows"),
                  F.sum("total").cast("bigint").alias("gps_count")))
+
+
+# Reference SQL (DuckDB) over the raw ``gps_traffic`` table: rows and traffic per 50-unit cell.
+GPS_CELL_COUNTS_SQL = """
+WITH p AS (
+  SELECT string_split(point, ',') AS parts, gps_count FROM gps_traffic
+  WHERE point IS NOT NULL AND gps_count IS NOT NULL),
+q AS (
+  SELECT TRY_CAST(trim(parts[1]) AS DOUBLE) AS x, TRY_CAST(trim(parts[2]) AS DOUBLE) AS y, gps_count
+  FROM p WHERE len(parts) = 2)
+SELECT floor(x / 50)::BIGINT AS cx, floor(y / 50)::BIGINT AS cy,
+       count(*)::BIGINT AS gps_rows, sum(gps_count)::BIGINT AS gps_count
+FROM q WHERE isfinite(x) AND isfinite(y)
+GROUP BY 1, 2
+"""
+
+# Reference SQL over views ``places`` and ``category_radii``: category squares.
+CATEGORY_FOOTPRINTS_SQL = """
+SELECT p.poi_id, r.radius, p.x - r.radius AS xmin, p.x + r.radius AS xmax,
+       p.y - r.radius AS ymin, p.y + r.radius AS ymax
+FROM places p JOIN (SELECT DISTINCT category, sub_category, radius FROM category_radii) r
+  ON r.category = p.category AND r.sub_category = p.sub_category
+WHERE p.x IS NOT NULL AND p.y IS NOT NULL
+"""
+
+# Reference SQL over view ``boxes`` (category squares): the 50-unit cells each touches.
+COVER_CELLS_SQL = """
+SELECT poi_id, cx, cy FROM boxes,
+  unnest(range(floor(xmin / 50)::BIGINT, floor(xmax / 50)::BIGINT + 1)) AS t1(cx),
+  unnest(range(floor(ymin / 50)::BIGINT, floor(ymax / 50)::BIGINT + 1)) AS t2(cy)
+"""
+
+# Reference SQL over views ``cells`` (poi_id, cx, cy footprint cells) and
+# ``gps_cells`` (cx, cy, gps_count): traffic per footprint.
+FOOTPRINT_TRAFFIC_SQL = """
+SELECT c.poi_id, coalesce(sum(g.gps_count), 0)::BIGINT AS hot_count
+FROM (SELECT DISTINCT poi_id, cx, cy FROM cells) c
+LEFT JOIN gps_cells g ON g.cx = c.cx AND g.cy = c.cy
+GROUP BY c.poi_id
+"""
