@@ -86,3 +86,39 @@ def rank_changes(adjusted: DataFrame) -> DataFrame:
 def rank_tier_summary(adjusted: DataFrame) -> DataFrame:
     return (adjusted.groupBy("city", "category", "final_rank")
             .agg(F.count(F.lit(1)).alias("places")))
+
+
+# Reference SQL (DuckDB) over views ``importance`` (poi_id, rank) and ``scores``
+# (poi_id, brand): the brand leaderboard with exact half-even hundredths.
+BRAND_RANK_SQL = """
+WITH b AS (
+  SELECT s.brand, sum(i.rank)::BIGINT AS total, count(*)::BIGINT AS poi_count
+  FROM importance i JOIN scores s ON s.poi_id = i.poi_id
+  WHERE s.brand IS NOT NULL AND trim(s.brand) <> ''
+  GROUP BY s.brand),
+r AS (SELECT brand, poi_count, (100 * total) // poi_count AS q, (100 * total) % poi_count AS rem FROM b),
+h AS (
+  SELECT brand, poi_count,
+         CASE WHEN 2 * rem > poi_count OR (2 * rem = poi_count AND q % 2 = 1) THEN q + 1 ELSE q END AS h
+  FROM r)
+SELECT brand, poi_count, (h / 100.0)::DOUBLE AS mean_rank, ((h + 99) // 100)::INTEGER AS level,
+       row_number() OVER (ORDER BY h DESC, poi_count DESC, brand ASC)::INTEGER AS position
+FROM h
+"""
+
+# Reference SQL over views ``combined`` (combined ranks), ``rank_overrides`` and
+# ``brands`` (brand, level): final ranks.
+ADJUST_RANKS_SQL = """
+WITH o AS (
+  SELECT poi_id, max(override_rank)::INTEGER AS override_rank FROM rank_overrides
+  WHERE override_rank IS NOT NULL GROUP BY poi_id),
+j AS (
+  SELECT c.poi_id, c.city, c.category, c.brand, c.rank, o.override_rank,
+         CASE WHEN trim(c.brand) <> '' THEN b.level END AS level, c.hot_rank, c.hit_rank,
+         coalesce(o.override_rank, c.rank) AS r
+  FROM combined c LEFT JOIN o ON o.poi_id = c.poi_id LEFT JOIN brands b ON b.brand = c.brand)
+SELECT poi_id, city, category, brand, rank, override_rank, level,
+       (CASE WHEN level IS NULL THEN r ELSE least(greatest(r, level - 1), level + 1) END)::INTEGER AS final_rank,
+       hot_rank, hit_rank
+FROM j
+"""

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from placerank.functions.steps import entries_to_ints, is_blank, parse_spec, spec_lists, step_score
 from placerank.functions.text import keyword_tags
 from placerank.operators.util import broadcast_if_small
-from placerank.sources.tables import SPEC_COLUMNS, WEIGHT_COLUMNS
+from placerank.sources.tables import WEIGHT_COLUMNS
 
 # Counted features in score order, with the feature column that feeds each.
 FEATURES = ["mention", "grade", "comment", "price", "area", "child", "door", "parking", "scenery", "building"]
