@@ -7,3 +7,19 @@ them together and write their tables.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to workers.
+
+    Grouped pandas functions (the k-means kernel) then run on executors that do
+    not have the package installed or on their import path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -101,16 +101,20 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
 
     Samples sit at (xmin + step*i, ymin + step*j) from the area's own box.
     Edge crossings are computed once per lattice row and polygon part (an
-    edge is exploded only over the rows it spans); inside runs between
-    crossing pairs are then expanded to samples.  Samples on an edge are
-    outside; holes fall out of the even-odd pairing.
+    edge is exploded only over the rows it spans); each pair of crossings
+    gives a run of sample indices, from which the few samples lying on an
+    edge (a crossing point or a horizontal edge) are subtracted as small
+    index sets.  Holes fall out of the even-odd pairing.  Step equals the
+    cell size, so the samples of one part map to distinct cells; only areas
+    with several parts need a final de-duplication.
     """
     xmin, _xmax, ymin, ymax = W.bbox(F.col("parts"))
-    a = areas.select("area_id", "parts", xmin.alias("x0"), ymin.alias("y0"), ymax.alias("ymax"))
-    edges = (a.select("area_id", "x0", "y0", "ymax",
+    a = areas.select("area_id", "parts", xmin.alias("x0"), ymin.alias("y0"), ymax.alias("ymax"),
+                     (F.size("parts") > 1).alias("multi"))
+    edges = (a.select("area_id", "x0", "y0", "ymax", "multi",
                       F.posexplode(W.part_edges(F.col("parts"))).alias("part", "edges"))
-             .select("area_id", "x0", "y0", "ymax", "part", F.explode("edges").alias("e"))
-             .select("area_id", "x0", "y0", "ymax", "part", "e.*"))
+             .select("area_id", "x0", "y0", "ymax", "multi", "part", F.explode("edges").alias("e"))
+             .select("area_id", "x0", "y0", "ymax", "multi", "part", "e.*"))
     s = F.lit(float(step))
     ylo, yhi = F.least("y1", "y2"), F.greatest("y1", "y2")
     j_lo = F.greatest(F.lit(0).cast("bigint"), F.ceil((ylo - F.col("y0")) / s).cast("bigint") - 1)
@@ -122,29 +126,37 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
     horizontal = F.col("y1") == F.col("y2")
     xc = F.col("x1") + (F.col("py") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
     counted = ~horizontal & ((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py")))
-    per_row = (rows.groupBy("area_id", "part", "j", "x0", "py")
+    eps = W.EDGE_EPS
+    x0 = F.col("x0")
+
+    def index_of(x):
+        return F.round((x - x0) / s).cast("bigint")
+
+    # Lattice indices that lie on an edge of this row: touching points and horizontal edges.
+    on_point = F.when(~horizontal & (F.abs(x0 + s * index_of(xc) - xc) <= eps), F.array(index_of(xc)))
+    flat_lo = F.ceil((F.least("x1", "x2") - eps - x0) / s).cast("bigint")
+    flat_hi = F.floor((F.greatest("x1", "x2") + eps - x0) / s).cast("bigint")
+    on_flat = F.when(horizontal & (flat_lo <= flat_hi), F.sequence(flat_lo, flat_hi))
+    per_row = (rows.groupBy("area_id", "part", "j", "multi", "x0", "py")
                .agg(F.sort_array(F.collect_list(F.when(counted, xc))).alias("cross"),
-                    F.collect_list(F.when(~horizontal, xc)).alias("touch"),
-                    F.collect_list(F.when(horizontal, F.struct(F.least("x1", "x2").alias("lo"),
-                                                               F.greatest("x1", "x2").alias("hi"))))
-                    .alias("flat")))
-    eps = F.lit(W.EDGE_EPS)
+                    F.array_distinct(F.flatten(F.collect_list(F.coalesce(on_point, on_flat)))).alias("edge_idx")))
     runs = per_row.select(
-        "area_id", "part", "j", "x0", "py", "touch", "flat",
+        "area_id", "multi", "j", "x0", "py", "edge_idx",
         F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.size("cross") / 2).cast("int") - 1),
                               lambda m: F.struct(F.col("cross")[2 * m].alias("lo"),
                                                  F.col("cross")[2 * m + 1].alias("hi")))).alias("run"))
-    i_lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("run.lo") - F.col("x0")) / s).cast("bigint"))
-    i_hi = F.ceil((F.col("run.hi") - F.col("x0")) / s).cast("bigint")
-    samples = (runs.select("*", F.explode(F.sequence(i_lo, i_hi)).alias("i"))
-               .withColumn("px", F.col("x0") + s * F.col("i")))
-    px = F.col("px")
-    inside = ((px > F.col("run.lo") + eps) & (px < F.col("run.hi") - eps)
-              & ~F.exists("touch", lambda t: F.abs(t - px) <= eps)
-              & ~F.exists("flat", lambda f: (px >= f["lo"] - eps) & (px <= f["hi"] + eps)))
-    return (samples.where(inside)
-            .select("area_id", cell_of(px, step).alias("cx"), cell_of(F.col("py"), step).alias("cy"))
-            .dropDuplicates(["area_id", "cx", "cy"]))
+    # Samples strictly between the crossings, by index.
+    i_lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("run.lo") + eps - x0) / s).cast("bigint") + 1)
+    i_hi = F.ceil((F.col("run.hi") - eps - x0) / s).cast("bigint") - 1
+    runs = runs.where(i_lo <= i_hi).select(
+        "area_id", "multi", "x0", "py",
+        F.array_except(F.sequence(i_lo, i_hi), F.col("edge_idx")).alias("idx"))
+    cells = (runs.select("area_id", "multi", "x0", "py", F.explode("idx").alias("i"))
+             .select("area_id", "multi", cell_of(x0 + s * F.col("i"), step).alias("cx"),
+                     cell_of(F.col("py"), step).alias("cy")))
+    single = cells.where(~F.col("multi")).drop("multi")
+    multi = cells.where(F.col("multi")).drop("multi").dropDuplicates(["area_id", "cx", "cy"])
+    return single.unionByName(multi)
 
 
 def area_place_links(areas: DataFrame) -> DataFrame:

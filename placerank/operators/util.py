@@ -15,3 +15,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A small input stored as one Parquet row group is read by one task; CPU
+    heavy per-row work after it (XML parsing) would then run on one core.
+    Large inputs already arrive in many splits and are left as they are, so
+    no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

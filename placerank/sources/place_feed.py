@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placerank.functions.text import brand_of, blank_to_null, split_type
+from placerank.operators.util import spread
 
 CORRUPT = "_corrupt_record"
 # Empty elements read as '' (not null); this marker only stands in for null.
@@ -59,7 +60,7 @@ def _double_or_null(text: Column) -> Column:
 def parse_lines(lines: DataFrame, elements=PLACE_ELEMENTS) -> DataFrame:
     """Add ``doc`` (parsed elements) and ``well_formed`` to a table of XML lines."""
     doc = F.from_xml(F.col("line"), _element_schema(elements), XML_OPTIONS)
-    return lines.withColumn("doc", doc).withColumn("well_formed", F.col(f"doc.{CORRUPT}").isNull())
+    return spread(lines).withColumn("doc", doc).withColumn("well_formed", F.col(f"doc.{CORRUPT}").isNull())
 
 
 def malformed_lines(place_xml: DataFrame) -> DataFrame:
