@@ -95,6 +95,8 @@ def fit_groups(rows: DataFrame, keys: list[str], vec: str, sizes: DataFrame,
     local = with_k.where(F.col("d") <= local_limit).drop("d")
     schema = _fit_schema(with_k, keys)
     fitted = local.groupBy(*keys).applyInPandas(lambda pdf: _fit_group_frame(pdf, keys), schema)
+    if sizes.where(F.col("d") > local_limit).limit(1).count() == 0:
+        return fitted
     large = with_k.where(F.col("d") > local_limit).drop("d")
     return fitted.unionByName(distributed_fit(large, keys, schema))
 

@@ -445,6 +445,10 @@ def export_poi_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return encoded_text.read_encoded_table(spark, path, EXPORT_SCHEMA)
 
 
+# Reference SQL (DuckDB): the round trip returns the search_hits rows as they are.
+SEARCH_HITS_SQL = "SELECT poi_id, hit_count FROM search_hits"
+
+
 def read_encoded_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search hits round-tripped through GB18030 tab-separated text."""
     path = output_path(spark, "exports/search_hits_tsv", out_dir)

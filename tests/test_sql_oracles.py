@@ -63,4 +63,4 @@ def test_parse_rules_and_weights(spark, data_dir, con):
 
 
 def test_read_encoded_tsv_round_trip(spark, data_dir, con):
-    check(q.read_encoded_tsv(spark, data_dir), con, "SELECT poi_id, hit_count FROM search_hits")
+    check(q.read_encoded_tsv(spark, data_dir), con, q.SEARCH_HITS_SQL)
