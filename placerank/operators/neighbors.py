@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placerank.functions import geo
+from placerank.operators.util import spread
 
 # Subcategories whose alias is never looked for in neighbours' names.
 NO_ALIAS_SUBCATEGORIES = ["地铁站出入口", "公交线路"]
 
 
 def with_lonlat(places: DataFrame) -> DataFrame:
-    return (places.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return (spread(places).where(F.col("x").isNotNull() & F.col("y").isNotNull())
             .withColumn("lon", geo.lon_radians(F.col("x")))
             .withColumn("lat", geo.lat_radians(F.col("y"))))
 

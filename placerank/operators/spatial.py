@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placerank.functions import wkt as W
 from placerank.functions.text import split_type
 from placerank.sources.place_feed import AREA_ELEMENTS, parse_lines
-from placerank.operators.util import broadcast_if_small
+from placerank.operators.util import broadcast_if_small, spread
 
 POI_CELL = 50
 AREA_CELL = 10
@@ -69,7 +69,7 @@ def cover_cells(boxes: DataFrame, cell: float = POI_CELL, id_col: str = "poi_id"
     """Every cell a box touches, both ends inclusive."""
     xs = F.sequence(cell_of(F.col("xmin"), cell), cell_of(F.col("xmax"), cell))
     ys = F.sequence(cell_of(F.col("ymin"), cell), cell_of(F.col("ymax"), cell))
-    return (boxes.select(id_col, F.explode(xs).alias("cx"), ys.alias("_ys"))
+    return (spread(boxes).select(id_col, F.explode(xs).alias("cx"), ys.alias("_ys"))
             .select(id_col, "cx", F.explode("_ys").alias("cy")))
 
 
@@ -109,7 +109,7 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
     with several parts need a final de-duplication.
     """
     xmin, _xmax, ymin, ymax = W.bbox(F.col("parts"))
-    a = areas.select("area_id", "parts", xmin.alias("x0"), ymin.alias("y0"), ymax.alias("ymax"),
+    a = spread(areas).select("area_id", "parts", xmin.alias("x0"), ymin.alias("y0"), ymax.alias("ymax"),
                      (F.size("parts") > 1).alias("multi"))
     edges = (a.select("area_id", "x0", "y0", "ymax", "multi",
                       F.posexplode(W.part_edges(F.col("parts"))).alias("part", "edges"))
@@ -192,12 +192,22 @@ def choose_footprints(square: DataFrame, links: DataFrame, area_cells: DataFrame
     return poly_cells.unionByName(kid_cells).unionByName(sq_cells)
 
 
-def footprint_traffic(cells: DataFrame, gps_cells: DataFrame, id_col: str = "poi_id") -> DataFrame:
-    """Sum of cell traffic over each owner's distinct cells; 0 when none."""
-    owned = cells.select(id_col, "cx", "cy").dropDuplicates([id_col, "cx", "cy"])
-    return (owned.join(gps_cells.select("cx", "cy", "gps_count"), ["cx", "cy"], "left")
-            .groupBy(id_col)
-            .agg(F.coalesce(F.sum("gps_count"), F.lit(0)).cast("bigint").alias("hot_count")))
+def footprint_traffic(cells: DataFrame, gps_cells: DataFrame, id_col: str = "poi_id",
+                      owners: DataFrame | None = None) -> DataFrame:
+    """Sum of cell traffic over each owner's cells; 0 when none has traffic.
+
+    ``cells`` must hold each (owner, cell) once, as the footprint and raster
+    operators produce them, so no de-duplication shuffle is spent here.  Only
+    cells with traffic take part in the aggregation; owners without any get
+    0 from ``owners`` (one row per owner; derived from ``cells`` if absent).
+    """
+    hit = (cells.select(id_col, "cx", "cy")
+           .join(gps_cells.select("cx", "cy", "gps_count"), ["cx", "cy"])
+           .groupBy(id_col).agg(F.sum("gps_count").alias("_sum")))
+    if owners is None:
+        owners = cells.select(id_col).distinct()
+    return (owners.select(id_col).join(hit, id_col, "left")
+            .select(id_col, F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("hot_count")))
 
 
 def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> DataFrame:

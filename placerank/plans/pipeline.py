@@ -79,7 +79,7 @@ class Pipeline:
 
     @cached_property
     def area_cells(self) -> DataFrame:
-        return spatial.rasterize(self.areas, spatial.POI_CELL)
+        return self._shared(spatial.rasterize(self.areas, spatial.POI_CELL))
 
     @cached_property
     def footprints(self) -> DataFrame:
@@ -87,7 +87,7 @@ class Pipeline:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return spatial.footprint_traffic(self.footprints, self.gps_cells)
+        return spatial.footprint_traffic(self.footprints, self.gps_cells, owners=self.squares)
 
     @cached_property
     def area_totals(self) -> DataFrame:
