@@ -91,6 +91,7 @@ def city_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- hierarchy -----------------------------------------------------------------
 
 def resolved_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent-child links by GUID, keeping only unambiguous ones."""
     return Pipeline(spark, data_dir, False).links
 
 
@@ -100,6 +101,7 @@ def structure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def children_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box of each parent's children that have a point."""
     return Pipeline(spark, data_dir, False).child_boxes
 
 
@@ -118,16 +120,19 @@ def family_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- neighbours and mentions ---------------------------------------------------
 
 def neighbor_pairs(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
+    """Same-city pairs of places within ``radius_m`` ground metres."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     return neighbors.neighbor_pairs(places, radius_m)
 
 
 def neighbor_counts(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """Per place, the other places of its city within ``radius_m`` ground metres."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     return neighbors.neighbor_counts(places, radius_m)
 
 
 def mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours within 5 km whose name or alias mentions a place."""
     return Pipeline(spark, data_dir, False).mention_pairs
 
 
@@ -158,26 +163,32 @@ def radius_bounds(spark: SparkSession, data_dir: str, radius_m: float = 5000.0)
 # -- footprints and traffic ----------------------------------------------------
 
 def gps_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPS rows and 64-bit traffic per 50-unit cell."""
     return spatial.gps_cell_counts(read_table(spark, data_dir, "gps_traffic"), spatial.POI_CELL)
 
 
 def category_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Square footprint of each located place from its category radius."""
     return Pipeline(spark, data_dir, False).squares
 
 
 def cover_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50-unit cells each category square touches."""
     return spatial.cover_cells(Pipeline(spark, data_dir, False).squares, spatial.POI_CELL)
 
 
 def rasterize_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the 50-unit lattice samples strictly inside each area."""
     return Pipeline(spark, data_dir, False).area_cells
 
 
 def area_place_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place each area's keywords name; places named twice are dropped."""
     return Pipeline(spark, data_dir, False).area_links
 
 
 def choose_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One footprint per place as cells: polygon, else children's box, else square."""
     return Pipeline(spark, data_dir, False).footprints
 
 
@@ -187,11 +198,13 @@ def gps_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPS rows strictly inside each area, with their traffic."""
     areas = spatial.parse_areas(read_table(spark, data_dir, "area_xml"))
     return spatial.points_in_areas(areas, read_table(spark, data_dir, "gps_traffic"))
 
 
 def area_gps_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of each area measured on the 10-unit grid."""
     return Pipeline(spark, data_dir, False).area_totals
 
 
@@ -203,23 +216,28 @@ def combine_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def parse_score_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed step functions, one row per rule row and counted feature."""
     return scoring.parse_score_rules(read_table(spark, data_dir, "score_rules"))
 
 
 def score_rule_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spec or key of the rule table that would make scoring ambiguous."""
     return scoring.score_rule_problems(read_table(spark, data_dir, "score_rules"))
 
 
 def parse_category_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 12-weight vector per category, in score order."""
     return scoring.parse_category_weights(read_table(spark, data_dir, "category_weights"))
 
 
 def tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best tag score of each place against its rule's tag table."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     return scoring.tag_scores(places, read_table(spark, data_dir, "score_rules"))
 
 
 def step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place and counted feature: the value and its step score."""
     p = Pipeline(spark, data_dir)
     return scoring.step_scores(p.features, p.rules)
 
@@ -234,21 +252,25 @@ def score_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores times the category's weights, and their sum."""
     return Pipeline(spark, data_dir).weighted
 
 
 # -- clustering and ranks ----------------------------------------------------
 
 def choose_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and tier counts of every ranking group, for the four modes."""
     p = Pipeline(spark, data_dir)
     return ranking.choose_cluster_counts(p.weighted, p.scores, p.area_totals)
 
 
 def grouped_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster label and centre of every place within its city and category."""
     return Pipeline(spark, data_dir).importance_labels.select("poi_id", "city", "category", "cluster", "centre")
 
 
 def kmeans_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares per group for k = 6, 8, ..., 20."""
     return ranking.kmeans_cost_sweep(Pipeline(spark, data_dir).weighted)
 
 
@@ -275,19 +297,23 @@ def importance_rank(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def hot_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank 1-10 within each city by footprint traffic; one folder per city."""
     return _write_keyed(Pipeline(spark, data_dir).hot, output_path(spark, "hot_ranks", out_dir), ["city"])
 
 
 def hit_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank 1-10 within each city by search clicks; one folder per city."""
     return _write_keyed(Pipeline(spark, data_dir).hit, output_path(spark, "hit_ranks", out_dir), ["city"])
 
 
 def area_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank 1-10 of the areas within each city by their traffic; one folder per city."""
     ranks = ranking.area_rank(Pipeline(spark, data_dir).area_totals)
     return _write_keyed(ranks, output_path(spark, "area_ranks", out_dir), ["city"])
 
 
 def combine_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Importance, traffic and search ranks side by side; one folder per city."""
     return _write_keyed(Pipeline(spark, data_dir).combined, output_path(spark, "combined_ranks", out_dir),
                         ["city"])
 
@@ -301,11 +327,13 @@ def brand_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def apply_rank_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance rank after hand-set overrides."""
     p = Pipeline(spark, data_dir)
     return adjust.apply_rank_overrides(p.combined, p.table("rank_overrides"))
 
 
 def clamp_to_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance rank pulled to within one of the brand's level."""
     p = Pipeline(spark, data_dir)
     return adjust.clamp_to_brand(p.combined, p.brands)
 
@@ -316,10 +344,12 @@ def adjust_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def rank_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places whose final rank differs from the unadjusted one, with the cause."""
     return adjust.rank_changes(Pipeline(spark, data_dir).adjusted)
 
 
 def rank_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places per final rank within each city and category."""
     return adjust.rank_tier_summary(Pipeline(spark, data_dir).adjusted)
 
 
@@ -346,6 +376,7 @@ def family_rank_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def family_rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked parent and child with ranks, tag scores, keywords and weighted scores."""
     p = Pipeline(spark, data_dir)
     s = p.scores.select("poi_id", "s_tag")
     kw = p.places.select("poi_id", "keywords")
@@ -362,6 +393,7 @@ def family_rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_rank_inversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Same-category parent-child pairs where the child outranks the parent."""
     pairs = family_rank_pairs(spark, data_dir, out_dir)
     return (pairs.where(F.col("child_rank") > F.col("parent_rank"))
             .select("parent_id", "child_id", "city", "category", "parent_rank", "child_rank",
@@ -467,42 +499,50 @@ def export_by_city_category(spark: SparkSession, data_dir: str, out_dir: str | N
 # -- text ------------------------------------------------------------------------
 
 def city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Romanized keys of the city and category names."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     return names.city_keys(places, read_table(spark, data_dir, "char_readings"))
 
 
 def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names in simplified script, half width and ASCII brackets."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     return names.normalize_place_names(places, read_table(spark, data_dir, "script_pairs"))
 
 
 def normalize_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search-log row's cleaned query."""
     return search.normalize_search_queries(read_table(spark, data_dir, "search_log"))
 
 
 def search_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, sources and first and last time per cleaned query."""
     return search.search_query_counts(read_table(spark, data_dir, "search_log"))
 
 
 def distinct_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and an estimate of distinct cleaned queries per UTC day."""
     return search.distinct_queries_per_day(read_table(spark, data_dir, "search_log"))
 
 
 # -- streams ---------------------------------------------------------------------
 
 def place_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Place table kept current from the streamed feed lines."""
     src = table_path(data_dir, "place_xml")
     paths = streams.stream_paths(out_dir or output_root(spark), "places", src)
     return streams.place_ingest_stream(spark, src, paths["table"], paths["quarantine"], paths["checkpoint"])
 
 
 def gps_cell_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cell traffic table kept current from streamed GPS rows."""
     src = table_path(data_dir, "gps_traffic")
     paths = streams.stream_paths(out_dir or output_root(spark), "gps_cells", src)
     return streams.gps_cell_counts_stream(spark, src, paths["table"], paths["checkpoint"])
 
 
 def search_query_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily query counts kept current from the streamed search log."""
     src = table_path(data_dir, "search_log")
     paths = streams.stream_paths(out_dir or output_root(spark), "query_days", src)
     return streams.search_query_counts_stream(spark, src, paths["table"], paths["checkpoint"])
