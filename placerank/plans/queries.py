@@ -18,7 +18,7 @@ from placerank.functions import geo
 from placerank.operators import adjust, hierarchy, names, neighbors, ranking, scoring, search, spatial
 from placerank.operators import features as feat
 from placerank.plans.pipeline import Pipeline
-from placerank.session import output_path, output_root
+from placerank.session import output_path, output_root, path_exists
 from placerank.sources import encoded_text, partitioned, place_feed
 from placerank.sources.tables import SCHEMAS, read_table, table_path
 from placerank.streaming import jobs as streams
@@ -444,7 +444,7 @@ def rerank_one_city(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or output_root(spark)
     final_path = f"{out}/final_ranks"
-    if not streams._exists(spark, f"{out}/brand_rank") or not streams._exists(spark, final_path):
+    if not path_exists(spark, f"{out}/brand_rank") or not path_exists(spark, final_path):
         rank_places_full(spark, data_dir, out)
     scores = spark.read.parquet(f"{out}/scores_by_city").where(F.col("city") == city)
     weighted = scoring.weighted_scores(scores, read_table(spark, data_dir, "category_weights"))
