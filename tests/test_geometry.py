@@ -244,3 +244,22 @@ def test_radius_bounds_contain_the_circle(spark, data_dir, located):
                                    math.cos(d) - math.sin(lat) * math.sin(la2))
             assert b.lat_min <= math.degrees(la2) <= b.lat_max
             assert b.lon_min <= math.degrees(lo2) <= b.lon_max
+
+
+def test_footprint_choice_order(pipe):
+    squares = {r.poi_id: r for r in pipe.squares.collect()}
+    rasterized = {r.area_id for r in pipe.area_cells.select("area_id").distinct().collect()}
+    linked = {r.poi_id: r.area_id for r in pipe.area_links.collect()}
+    kids = {r.poi_id for r in pipe.child_boxes.collect()}
+    kinds = {}
+    for r in pipe.footprints.select("poi_id", "kind").distinct().collect():
+        assert kinds.setdefault(r.poi_id, r.kind) == r.kind
+    assert set(kinds) == set(squares)
+    for pid in squares:
+        if linked.get(pid) in rasterized:
+            expected = "polygon"
+        elif pid in kids:
+            expected = "children"
+        else:
+            expected = "square"
+        assert kinds[pid] == expected, pid
