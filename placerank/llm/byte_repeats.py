@@ -35,7 +35,6 @@ ANCHOR = 24
 ANCHOR_BITS = 44
 #: Rows that a round reads and writes at once.
 BLOCK_ROWS = 1 << 20
-SUFFIX = np.dtype([("document", np.int32), ("start", np.int32), ("group", np.int32)])
 NO_ID = np.iinfo(np.int64).min
 SENT = "part int, shard int, settled boolean, payload binary"
 
@@ -220,53 +219,51 @@ def prefix_groups(documents: np.ndarray, width: int) -> np.ndarray:
 
     Column-wise suffix sorting: round by round, all suffixes grow by the symbol before
     them.  A round reads the last round's suffixes in order and deals them out by that
-    symbol, which keeps them sorted; both lists are files read and written front to back.
+    symbol, which keeps them sorted; the lists are files read and written front to back.
     Suffixes that will stay shorter than ``width`` are not begun.
     """
     count, length = documents.shape
     begun = length - width + 1
-    groups = np.zeros((count, begun), np.int64)
+    groups = np.zeros(count * length, np.int32)
     if not count:
-        return groups
+        return groups.reshape(0, length)[:, :begun]
+    symbols = np.ascontiguousarray(documents).ravel()
     with TemporaryDirectory() as folder:
-        old, new = (np.memmap(os.path.join(folder, name), SUFFIX, "w+", shape=count * begun) for name in ("old", "new"))
+        # A suffix is the position of its first symbol in ``symbols``; its group is that of its prefix so far.
+        files = [np.memmap(os.path.join(folder, name), np.int32, "w+", shape=count * begun) for name in ("places", "groups", "next places", "next groups")]
+        places, groups_of, next_places, next_groups = (np.asarray(f) for f in files)
         size = 0
         for done in range(length):
             if done < begun:
-                new[count : count + size] = old[:size]
-                new["document"][:count], new["start"][:count], new["group"][:count] = np.arange(count), length, 0
-                size, old, new = size + count, new, old
-            grow(old[:size], new[:size], documents, split=done >= length - width)
-            old, new = new, old
-        for at in range(0, size, BLOCK_ROWS):
-            rows = old[at : min(at + BLOCK_ROWS, size)]
-            groups[rows["document"], rows["start"]] = rows["group"]
-        del old, new, rows
-    return groups
-
-
-def grow(old: np.ndarray, new: np.ndarray, documents: np.ndarray, split: bool) -> None:
+                next_places[:count] = np.arange(1, count + 1) * length
+                next_places[count : count + size] = places[:size]
+                size, places, next_places = size + count, next_places, places
+            grow(symbols, places[:size], groups_of[:size], next_places[:size], next_groups[:size], split=done >= length - width)
+            places, groups_of, next_places, next_groups = next_places, next_groups, places, groups_of
+        groups[places] = groups_of
+    return groups.reshape(count, length)[:, :begun]
+
+
+def grow(symbols, places, groups, next_places, next_groups, split: bool) -> None:
     """Put its preceding symbol in front of every suffix; ``split`` parts groups whose new prefixes differ."""
-    blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(old), BLOCK_ROWS)]
-    symbols = [documents[old["document"][b], old["start"][b] - 1] for b in blocks]
-    counts = np.array([np.bincount(s, minlength=256) for s in symbols])
-    place = np.concatenate([[0], np.cumsum(counts.sum(0))[:-1]])
-    for block, symbol, own in zip(blocks, symbols, counts):
-        order = np.argsort(symbol, kind="stable")
-        rows = old[block][order]
-        rows["start"] -= 1
-        begins = np.concatenate([[0], np.cumsum(own)])
-        for x in np.flatnonzero(own):
-            new[place[x] : place[x] + own[x]] = rows[begins[x] : begins[x + 1]]
-        place = place + own
-    if split:
-        last, group = (-1, -1), -1
-        for block in blocks:
-            rows = new[block]
-            symbol, before = documents[rows["document"], rows["start"]].astype(np.int64), rows["group"].copy()
-            changed = (np.diff(symbol, prepend=last[0]) != 0) | (np.diff(before, prepend=last[1]) != 0)
-            rows["group"] = group + np.cumsum(changed)
-            last, group = (symbol[-1], before[-1]), int(rows["group"][-1])
+    blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(places), BLOCK_ROWS)]
+    counts = np.array([np.bincount(symbols[places[b] - 1], minlength=256) for b in blocks])
+    room = np.cumsum(counts.sum(0)) - counts.sum(0)
+    for block, own in zip(blocks, counts):
+        before = places[block] - 1
+        order = np.argsort(symbols[before], kind="stable")
+        before, dealt = before[order], groups[block][order]
+        ends = np.cumsum(own)
+        for symbol in np.flatnonzero(own):
+            source = slice(ends[symbol] - own[symbol], ends[symbol])
+            target = slice(room[symbol], room[symbol] + own[symbol])
+            next_places[target], next_groups[target] = before[source], dealt[source]
+        room = room + own
+    last, group = np.int64(-1), -1
+    for block in blocks if split else ():
+        prefix = next_groups[block].astype(np.int64) << 8 | symbols[next_places[block]]
+        next_groups[block] = group + np.cumsum(np.diff(prefix, prepend=last) != 0)
+        last, group = prefix[-1], int(next_groups[block][-1])
 
 
 def row_hashes(text: np.ndarray, left, right) -> np.ndarray:

@@ -28,8 +28,11 @@ def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 WHITE_SPACE = byte_set((0x20, 0x20), (0x09, 0x0D))
 
 
-def pieces(table: pa.Table, column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The table as record batches of about ``most`` bytes of text; a longer text stands alone."""
+def pieces(table: pa.Table, column: str = "text", most: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """The table as record batches of about ``most`` bytes of text; a longer text stands alone.
+
+    Arrays over so few bytes stay in the processor's cache.
+    """
     for batch in table.to_batches():
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
         start = 0
