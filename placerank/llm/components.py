@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placerank.llm.shards import saved
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(bits, component): the smallest ``smallest`` value of each linked group.
@@ -16,7 +18,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     named = nodes.select(F.col("bits").alias("a"), F.col("smallest").alias("u"))
     other = nodes.select(F.col("bits").alias("b"), F.col("smallest").alias("v"))
-    edges = links.join(named, "a").join(other, "b").select("u", "v").where("u != v").checkpoint()
+    edges = saved(links.join(named, "a").join(other, "b").select("u", "v").where("u != v"))
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -24,8 +26,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         down = large.where("u != v").distinct()
         low = down.groupBy("u").agg(F.min("v").alias("low"))
-        edges = down.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v")) \
-            .where("u != v").distinct().checkpoint()
+        stars = down.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
+        edges = saved(stars.where("u != v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placerank.llm.components import connected_components
+from placerank.llm.shards import saved
 
 SEED = 42
 BYTES = 8
@@ -40,7 +41,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Data
     """
     prints = fingerprints(docs, shingle)
     # One row per distinct fingerprint: thousands of copies weigh no more than one.
-    prints = prints.checkpoint()
+    prints = saved(prints)
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("smallest"))
     links = fingerprint_links(nodes.select("bits"), distance)
     groups = connected_components(nodes, links)
