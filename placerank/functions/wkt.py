@@ -11,33 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_PT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-_POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
-POLYGON_PATTERN = rf"(?i)^\s*POLYGON\s*{_POLY}\s*$"
-MULTIPOLYGON_PATTERN = rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)\s*$"
-# One polygon part: '(' ring {, ring} ')', where a ring holds no parentheses.
-_PART_GROUP = r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)"
-_RING_GROUP = r"\(([^()]*)\)"
-
-
-def is_readable(wkt: Column) -> Column:
-    return F.coalesce(wkt.rlike(POLYGON_PATTERN) | wkt.rlike(MULTIPOLYGON_PATTERN), F.lit(False))
+_POINT = rf"^{_NUM}\s+{_NUM}$"
 
 
 def parse_parts(wkt: Column) -> Column:
-    """Nested point arrays of a readable polygon; null otherwise."""
-    parts = F.regexp_extract_all(wkt, F.lit(_PART_GROUP), 1)
-
-    def ring_points(ring):
-        pts = F.split(F.trim(ring), r"\s*,\s*")
-        return F.transform(pts, lambda p: F.struct(
-            F.split(F.trim(p), r"\s+")[0].cast("double").alias("x"),
-            F.split(F.trim(p), r"\s+")[1].cast("double").alias("y")))
-
-    nested = F.transform(parts, lambda part: F.transform(
-        F.regexp_extract_all(part, F.lit(_RING_GROUP), 1), ring_points))
-    return F.when(is_readable(wkt), nested)
+    """Nested point arrays of a readable polygon; null otherwise.
+
+    The text is split on its brackets and commas, and every point is checked by
+    itself, so a polygon may have any number of points.
+    """
+    body = F.regexp_extract(wkt, r"(?is)^\s*(?:MULTI)?POLYGON\s*(\(.*\))\s*$", 1)
+    tight = F.regexp_replace(body, r"\s*([(),])\s*", "$1")
+    parts = F.when(wkt.rlike(r"(?i)^\s*MULTI"), tight).otherwise(F.concat(F.lit("("), tight, F.lit(")")))
+    inner = F.when(parts.startswith("(((") & parts.endswith(")))"), F.substr(parts, F.lit(4), F.length(parts) - 6))
+    points = F.transform(F.split(inner, r"\)\),\(\("), lambda part: F.transform(
+        F.split(part, r"\),\("), lambda ring: F.split(ring, ",")))
+    complete = F.forall(F.flatten(F.flatten(points)), lambda p: p.rlike(_POINT))
+
+    def point(p):
+        xy = F.split(p, r"\s+")
+        return F.struct(xy[0].cast("double").alias("x"), xy[1].cast("double").alias("y"))
+
+    return F.when(complete, F.transform(points, lambda part: F.transform(part, lambda ring: F.transform(ring, point))))
 
 
 def part_edges(parts: Column) -> Column:

@@ -7,14 +7,14 @@ combinations.  Every group is then fitted inside one ``applyInPandas`` with
 the NumPy kernel of :mod:`placerank.operators.kmeans`, and labels are joined
 back to the rows.  Groups whose distinct vectors exceed ``local_limit`` are
 fitted by distributed Lloyd iterations over DataFrames instead
-(:func:`distributed_fit`), so no group has to fit in one task.
+(:func:`distributed_fit`) by the same rules, so no group has to fit in one task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,22 +110,30 @@ def label_rows(rows: DataFrame, keys: list[str], vec: str, labelled: DataFrame)
 # ---------------------------------------------------------------------------
 # Distributed Lloyd iterations for groups too large for one task.
 
-SAMPLE_TARGET = 200_000
-
-
 def _argmin_label(vec: Column, centres: Column) -> Column:
     dists = F.transform(centres, lambda c: F.aggregate(
         F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def _centre_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    pts = np.array(pdf["vec"].tolist(), dtype=float)
-    labels, centres = kmeans.fit(pts, pdf["w"].to_numpy(dtype=float), int(pdf["k"].iloc[0]))
-    _, centres = kmeans.compact(labels, centres)
-    out = pdf[keys].iloc[:1].copy()
-    out["centres"] = [[list(c) for c in centres]]
-    return out
+def _start_centres(pts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The vectors at evenly spread places of each group's order, as ``kmeans.fit`` picks them.
+
+    One sort over all groups gives each vector its place: its place in the partition
+    plus the rows of its group in earlier partitions.
+    """
+    total = F.aggregate("vec", F.lit(0.0), lambda a, v: a + v)
+    ordered = materialize(pts.select("_gid", "vec", "k", total.alias("total")).orderBy("_gid", "total", "vec")
+                          .select("_gid", "vec", "k", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
+    before = Window.partitionBy("_gid").orderBy("part")
+    parts = ordered.groupBy("_gid", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"))
+    parts = parts.select("_gid", "part", "first", (F.sum("rows").over(before) - F.col("rows")).alias("earlier"))
+    placed = ordered.join(parts, ["_gid", "part"]).join(sizes, "_gid")
+    place = F.col("at") - F.col("first") + F.col("earlier")
+    picks = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda i: F.expr("d").cast("bigint") * (2 * i + 1))
+    wanted = F.exists(picks, lambda p: F.floor(p / (2 * F.col("k"))) == place)
+    return placed.where(wanted).groupBy("_gid").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(place.alias("at"), "vec"))), lambda x: x["vec"]).alias("centres"))
 
 
 def _tier_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
@@ -138,12 +146,11 @@ def _tier_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return out
 
 
-def distributed_fit(large: DataFrame, keys: list[str], schema: T.StructType,
-                    max_iterations: int = kmeans.MAX_ITERATIONS) -> DataFrame:
+def distributed_fit(large: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     """Weighted Lloyd iterations as DataFrame jobs, for very large groups.
 
-    Starting centres come from the local kernel run on a hash-chosen sample
-    of each group (deterministic, independent of partitioning).  Each
+    They start from the same vectors and take the same steps as the kernel in
+    :mod:`placerank.operators.kmeans`, so a group's ranks don't depend on its size.  Each
     iteration assigns every distinct vector to its nearest centre (at most 20
     centres per group, broadcast), recomputes weighted means with a grouped
     sum (an empty cluster keeps its centre), and writes the labels to the
@@ -156,15 +163,9 @@ def distributed_fit(large: DataFrame, keys: list[str], schema: T.StructType,
     dims = pts.select(F.size("vec").alias("n")).first()["n"]
     gkeys = pts.select("_gid", *keys, "tiers").dropDuplicates(["_gid"])
     sizes = pts.groupBy("_gid").agg(F.count(F.lit(1)).alias("d"))
-    stride = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(SAMPLE_TARGET))).cast("bigint")
-    sampled = (pts.join(sizes.select("_gid", stride.alias("_stride")), "_gid")
-               .where(F.pmod(F.xxhash64("vec"), F.col("_stride")) == 0))
-    centre_schema = T.StructType([T.StructField("_gid", T.LongType()),
-                                  T.StructField("centres", T.ArrayType(VEC))])
-    centres = materialize(sampled.select("_gid", "vec", "w", "k").groupBy("_gid").applyInPandas(
-        lambda pdf: _centre_frame(pdf, ["_gid"]), centre_schema), spark)
+    centres = materialize(_start_centres(pts, sizes), spark)
     labels = None
-    for _ in range(max_iterations):
+    while True:
         assigned = materialize(
             pts.select("_gid", "vec", "w").join(F.broadcast(centres), "_gid")
             .select("_gid", "vec", "w", _argmin_label(F.col("vec"), F.col("centres")).alias("cluster")),

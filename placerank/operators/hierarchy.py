@@ -52,7 +52,7 @@ def structure_stats(places: DataFrame, links: DataFrame) -> DataFrame:
     a plain grouped count, combined map-side, so a parent with very many
     children does not gather raw rows before the final merge.
     """
-    name = F.trim(F.col("child_name"))
+    name = F.regexp_replace("child_name", r"(?U)^\s+|\s+$", "")
     sub = F.col("child_sub_category")
 
     def sub_is(value):

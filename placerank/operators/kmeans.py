@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_ITERATIONS = 1000
 _CHUNK = 8192
 
 
 def sorted_order(points: np.ndarray) -> np.ndarray:
     keys = [points[:, j] for j in range(points.shape[1] - 1, -1, -1)]
-    keys.append(points.sum(axis=1))
+    total = np.zeros(len(points))
+    for column in points.T:  # in this order also where Spark adds the coordinates up
+        total += column
+    keys.append(total)
     return np.lexsort(keys)
 
 
@@ -47,7 +49,7 @@ def weighted_means(points, weights, labels, centres):
 
 
 def fit(points: np.ndarray, weights: np.ndarray, k: int,
-        max_iterations: int = MAX_ITERATIONS, init: np.ndarray | None = None):
+        init: np.ndarray | None = None):
     """Cluster ``points`` (d x D) into at most ``k`` clusters.
 
     Returns ``(labels, centres)`` where ``centres[labels[i]]`` is the weighted
@@ -68,7 +70,7 @@ def fit(points: np.ndarray, weights: np.ndarray, k: int,
     else:
         centres = np.asarray(init, dtype=float).copy()
     labels = nearest(points, centres)
-    for _ in range(max_iterations):
+    while True:
         centres = weighted_means(points, weights, labels, centres)
         new_labels = nearest(points, centres)
         if np.array_equal(new_labels, labels):

@@ -140,7 +140,8 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
     per_row = (rows.groupBy("area_id", "part", "j", "multi", "x0", "py")
                .agg(F.sort_array(F.collect_list(F.when(counted, xc))).alias("cross"),
                     F.array_distinct(F.flatten(F.collect_list(F.coalesce(on_point, on_flat)))).alias("edge_idx")))
-    runs = per_row.select(
+    # A row that only touches a part has no crossings.
+    runs = per_row.where(F.size("cross") >= 2).select(
         "area_id", "multi", "j", "x0", "py", "edge_idx",
         F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.size("cross") / 2).cast("int") - 1),
                               lambda m: F.struct(F.col("cross")[2 * m].alias("lo"),
@@ -161,7 +162,7 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
 
 def area_place_links(areas: DataFrame) -> DataFrame:
     """Place named by each area's keywords; places named twice are dropped."""
-    token = F.regexp_extract(F.col("keywords"), r"\$\$POI:(\d+)-", 1)
+    token = F.regexp_extract(F.col("keywords"), r"\$\$POI:(\d+)-[^$]*\$\$", 1)
     named = (areas.where(F.coalesce(F.col("category") != "地名", F.lit(True)) & (token != ""))
              .select(F.concat(F.lit("1_"), token).alias("poi_id"), "area_id", "wkt"))
     return (named.groupBy("poi_id")

@@ -8,9 +8,10 @@ root, see :mod:`placerank.session`), and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +34,7 @@ def _write_keyed(df: DataFrame, path: str, keys: list[str], only_present: bool =
     partitioned.write_by_key(df, path, keys, only_present)
     schema = T.StructType([f for f in df.schema.fields if f.name not in keys]
                           + [df.schema[k] for k in keys])
-    return partitioned.read_by_key(df.sparkSession, path, schema).select(*df.columns)
+    return partitioned.read_by_key(df.sparkSession, path, schema, keys).select(*df.columns)
 
 
 # -- ingestion ---------------------------------------------------------------
@@ -205,7 +206,7 @@ def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_gps_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic of each area measured on the 10-unit grid."""
-    return Pipeline(spark, data_dir, False).area_totals
+    return Pipeline(spark, data_dir, False).area_totals.drop("wkt")
 
 
 # -- features and scores -------------------------------------------------------
@@ -406,30 +407,41 @@ FINAL_COLUMNS = ["poi_id", "city", "category", "brand", "rank", "override_rank",
                  "hot_rank", "hit_rank"]
 
 
+def ranking_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder for the full ranking of one data folder, apart from other data and from single jobs."""
+    return f"{output_root(spark)}/ranking-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def rank_places_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stage from the raw feeds to final ranks, writing each table.
 
     Writes: quarantine/place_lines, places, structure, mentions, popularity,
     features, scores_by_category, scores_by_city, importance_ranks, hot_ranks,
-    hit_ranks, combined_ranks, brand_rank and final_ranks (one folder per city).
+    hit_ranks, combined_ranks, brand_rank and final_ranks (one folder per city),
+    and last ``finished``, which names the data folder.  Each stage reads the
+    tables that the stages before it wrote.
     """
-    out = out_dir or output_root(spark)
+    out = out_dir or ranking_root(spark, data_dir)
     p = Pipeline(spark, data_dir)
+    finished = f"{out}/finished"
+    _write(spark.createDataFrame([], "data_dir string"), finished)
     _write(place_feed.malformed_lines(p.table("place_xml")), f"{out}/quarantine/place_lines")
-    _write(p.places, f"{out}/places")
-    _write(p.structure, f"{out}/structure")
-    _write(p.mentions, f"{out}/mentions")
-    _write(p.popularity, f"{out}/popularity")
-    _write(p.features, f"{out}/features")
+    p.places = _write(p.places, f"{out}/places")
+    p.structure = _write(p.structure, f"{out}/structure")
+    p.mentions = _write(p.mentions, f"{out}/mentions")
+    p.popularity = _write(p.popularity, f"{out}/popularity")
+    p.features = _write(p.features, f"{out}/features")
     scoring.require_valid_rules(p.rules)
     _write_keyed(p.scores, f"{out}/scores_by_category", ["category"])
-    _write_keyed(p.scores, f"{out}/scores_by_city", ["city"])
-    _write_keyed(p.importance, f"{out}/importance_ranks", ["city", "category"])
-    _write_keyed(p.hot, f"{out}/hot_ranks", ["city"])
-    _write_keyed(p.hit, f"{out}/hit_ranks", ["city"])
-    _write_keyed(p.combined, f"{out}/combined_ranks", ["city"])
-    _write(p.brands.orderBy("position"), f"{out}/brand_rank")
-    return _write_keyed(p.adjusted.select(*FINAL_COLUMNS), f"{out}/final_ranks", ["city"])
+    p.scores = _write_keyed(p.scores, f"{out}/scores_by_city", ["city"])
+    p.importance = _write_keyed(p.importance, f"{out}/importance_ranks", ["city", "category"])
+    p.hot = _write_keyed(p.hot, f"{out}/hot_ranks", ["city"])
+    p.hit = _write_keyed(p.hit, f"{out}/hit_ranks", ["city"])
+    p.combined = _write_keyed(p.combined, f"{out}/combined_ranks", ["city"])
+    p.brands = _write(p.brands.orderBy("position"), f"{out}/brand_rank")
+    ranks = _write_keyed(p.adjusted.select(*FINAL_COLUMNS), f"{out}/final_ranks", ["city"])
+    _write(spark.createDataFrame([(data_dir,)], "data_dir string"), finished)
+    return ranks
 
 
 RERANK_CITY = "运陵市"
@@ -437,23 +449,28 @@ RERANK_CITY = "运陵市"
 
 def rerank_one_city(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     city: str = RERANK_CITY) -> DataFrame:
-    """Rank one city again from its written scores and replace only its folders.
+    """Rank one city again from its written scores and replace its folders in every rank table.
 
-    Runs the full pipeline first when no earlier run has written its tables.
+    Runs the full ranking first when ``out_dir`` holds no finished one of this data.
     Brand levels come from the whole data set's brand table.
     """
-    out = out_dir or output_root(spark)
-    final_path = f"{out}/final_ranks"
-    if not path_exists(spark, f"{out}/brand_rank") or not path_exists(spark, final_path):
+    out = out_dir or ranking_root(spark, data_dir)
+    finished = f"{out}/finished"
+    if not path_exists(spark, finished) or spark.read.parquet(finished).where(F.col("data_dir") == data_dir).isEmpty():
         rank_places_full(spark, data_dir, out)
-    scores = spark.read.parquet(f"{out}/scores_by_city").where(F.col("city") == city)
-    weighted = scoring.weighted_scores(scores, read_table(spark, data_dir, "category_weights"))
-    imp = ranking.importance_rank(weighted)
-    combined = ranking.combine_ranks(scores, imp, ranking.hot_rank(scores), ranking.hit_rank(scores))
-    brands = spark.read.parquet(f"{out}/brand_rank")
-    final = adjust.adjust_ranks(combined, read_table(spark, data_dir, "rank_overrides"), brands)
-    written = _write_keyed(final.select(*FINAL_COLUMNS), final_path, ["city"], only_present=True)
-    return written.where(F.col("city") == city)
+    p = Pipeline(spark, data_dir)
+    scores = spark.read.parquet(f"{out}/scores_by_city")
+    p.scores = partitioned.read_by_key(spark, f"{out}/scores_by_city", scores.schema, ["city"]).where(F.col("city") == city)
+    p.brands = spark.read.parquet(f"{out}/brand_rank")
+
+    def replace(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        return _write_keyed(df, f"{out}/{name}", keys, only_present=True).where(F.col("city") == city)
+
+    p.importance = replace(p.importance, "importance_ranks", ["city", "category"])
+    p.hot = replace(p.hot, "hot_ranks", ["city"])
+    p.hit = replace(p.hit, "hit_ranks", ["city"])
+    p.combined = replace(p.combined, "combined_ranks", ["city"])
+    return replace(p.adjusted.select(*FINAL_COLUMNS), "final_ranks", ["city"])
 
 
 # -- exports ---------------------------------------------------------------------
@@ -465,11 +482,16 @@ EXPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("price", T.LongType()), ("grade", T.LongType()), ("guid", T.StringType()), ("alias", T.StringType())]])
 
 
+def plain_decimal(name: str) -> Column:
+    """A number as text without exponent or trailing zeros."""
+    return F.regexp_replace(F.col(name).cast("decimal(38,9)").cast("string"), r"\.?0+$", "")
+
+
 def export_poi_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place table as gzip GB18030 tab-separated text; read back with the schema."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
     point = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(),
-                   F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string")))
+                   F.concat_ws(",", plain_decimal("x"), plain_decimal("y")))
     rows = places.select("name", "poi_id", point.alias("point"), "city", "category", "sub_category", "brand",
                          "keywords", "comment_count", "price", "grade", "guid", "alias")
     path = output_path(spark, "exports/poi_tsv", out_dir)

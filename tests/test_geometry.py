@@ -205,6 +205,36 @@ def test_rasterize_holes_edges_and_multipolygons(spark):
     assert ("1_A2", 1, 1) in got and ("1_A1", 0, 0) not in got
 
 
+def _area_rows(spark, *shapes):
+    """Area feed lines made up for a test, one per WKT text."""
+    lines = [(i, f"<POI><DATAID>A{i}</DATAID><SRC_NAME>n</SRC_NAME><SRC_CITY>c</SRC_CITY><SRC_TYPE>a;;b</SRC_TYPE>"
+                 f"<KEYWORDS></KEYWORDS><GEOMETRY>{w}</GEOMETRY></POI>") for i, w in enumerate(shapes)]
+    return spatial.parse_areas(spark.createDataFrame(lines, "line_id long, line string"))
+
+
+def test_part_that_ends_on_a_lattice_row(spark):
+    # The upper side of the lower part lies on the lattice row at y = 100.
+    areas = _area_rows(spark, "MULTIPOLYGON (((0 0, 200 0, 100 100, 0 0)), ((0 300, 200 300, 200 500, 0 500, 0 300)))")
+    got = {(r.cx, r.cy) for r in spatial.rasterize(areas, 50.0).collect()}
+    assert got == {(2, 1)} | {(x, y) for x in (1, 2, 3) for y in (7, 8, 9)}
+
+
+def test_polygon_of_very_many_points(spark):
+    n = 20_000
+    ring = [(1000 * math.cos(2 * math.pi * i / n), 1000 * math.sin(2 * math.pi * i / n)) for i in range(n)]
+    text = ", ".join(f"{x:.6f} {y:.6f}" for x, y in [*ring, ring[0]])
+    areas = _area_rows(spark, f"POLYGON (({text}))", f"POLYGON (({text}", "POLYGON EMPTY", "POLYGON ((1 2, 3 x, 5 6, 1 2))")
+    row, = areas.collect()
+    assert row.area_id == "1_A0" and len(row.parts[0][0]) == n + 1
+    cells = spatial.rasterize(areas, 50.0).count()
+    assert abs(cells * 2500 - math.pi * 1e6) < 0.05 * math.pi * 1e6
+
+
+def test_area_token_must_close(spark):
+    df = spark.createDataFrame([("a", "c", "$$POI:12-x$$", "w"), ("b", "c", "$$POI:13-x", "w")], "area_id string, category string, keywords string, wkt string")
+    assert [r.poi_id for r in spatial.area_place_links(df).collect()] == ["1_12"]
+
+
 def test_points_in_areas_equal_brute_force(spark, data_dir, pipe):
     areas = [(a.area_id, [[[(p.x, p.y) for p in ring] for ring in part] for part in a.parts])
              for a in pipe.areas.select("area_id", "parts").collect()]

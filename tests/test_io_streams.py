@@ -12,6 +12,7 @@ from placerank.operators import search, spatial
 from placerank.plans import queries as q
 from placerank.plans.pipeline import Pipeline
 from placerank.sources import place_feed
+from placerank.sources.partitioned import read_by_key, write_by_key
 from placerank.streaming import jobs as streams
 
 from compare import assert_same_rows, rows_of
@@ -34,11 +35,27 @@ def test_export_poi_tsv_round_trip(spark, data_dir, pipe):
     places = pipe.places.select(
         "name", "poi_id",
         F.when(F.col("x").isNotNull() & F.col("y").isNotNull(),
-               F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string"))).alias("point"),
+               F.concat_ws(",", F.format_string("%.2f", "x"), F.format_string("%.2f", "y"))).alias("point"),
         "city", "category", "sub_category", "brand", "keywords", "comment_count", "price", "grade", "guid", "alias")
     expected = places.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
                                for c, t in places.dtypes])
-    assert_same_rows(rows_of(got, got.columns), rows_of(expected, got.columns))
+    at = got.columns.index("point")
+
+    def same_digits(rows):
+        return [(*r[:at], r[at] and ",".join(f"{float(v):.2f}" for v in r[at].split(",")), *r[at + 1:]) for r in rows]
+
+    actual = rows_of(got, got.columns)
+    assert_same_rows(same_digits(actual), rows_of(expected, got.columns))
+    assert not any("E" in r[at] or r[at].endswith(".0") for r in actual if r[at])
+
+
+def test_blank_and_null_keys_come_back(spark):
+    path = _fresh("blank-") + "/t"
+    df = spark.createDataFrame([("", 1), (None, 2), ("a ", 3)], "key string, n int")
+    write_by_key(df, path, ["key"])
+    assert sorted(read_by_key(spark, path, df.schema, ["key"]).select("key", "n").collect(), key=lambda r: r.n) == df.collect()
+    write_by_key(spark.createDataFrame([("", 4)], df.schema), path, ["key"], only_present=True)
+    assert {(r.key, r.n) for r in read_by_key(spark, path, df.schema, ["key"]).collect()} == {("", 4), (None, 2), ("a ", 3)}
 
 
 def test_export_by_city_category_and_one_city_rewrite(spark, data_dir, pipe):
@@ -64,14 +81,14 @@ def test_rerank_one_city_touches_only_that_city(spark, data_dir):
     out = _fresh("rerank-")
     city = q.RERANK_CITY
     expected = q.rank_places_full(spark, data_dir, out).where(F.col("city") == city).collect()
-    before = {k: v for k, v in _snapshot(f"{out}/final_ranks").items() if f"city={city}" not in k}
+    before = {k: v for k, v in _snapshot(out).items() if f"city={city}" not in k}
     got = q.rerank_one_city(spark, data_dir, out, city)
-    after = {k: v for k, v in _snapshot(f"{out}/final_ranks").items() if f"city={city}" not in k}
+    after = {k: v for k, v in _snapshot(out).items() if f"city={city}" not in k}
     assert before == after and before
     rows = got.collect()
     assert len(rows) == len(expected) > 0
     assert all(1 <= r.rank <= 5 and 1 <= r.hot_rank <= 10 and 1 <= r.hit_rank <= 10 for r in rows)
-    assert {r.poi_id for r in rows} == {r.poi_id for r in expected}
+    assert sorted(rows) == sorted(expected)
 
 
 def _split_to_files(df, folder, parts, order_col):

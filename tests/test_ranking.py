@@ -105,6 +105,7 @@ def test_distributed_fit_agrees_on_laws(spark):
     df = df.withColumn("weighted_score", F.aggregate("weighted", F.lit(0.0), lambda a, v: a + v))
     local = ranking.importance_labels(df).collect()
     dist = ranking.importance_labels(df, local_limit=0).collect()
+    assert {(r.poi_id, r.rank) for r in local} == {(r.poi_id, r.rank) for r in dist}
     for out in (local, dist):
         means = {c: np.mean([r.weighted for r in m], axis=0) for c, m in _groups(out, lambda r: r.cluster).items()}
         assert len(means) <= 6
