@@ -25,8 +25,9 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         F.hll_sketch_agg("site", F.lit(SKETCH)).alias("sites"))
         .where(F.col("times") >= min_sites).select("line", "first", F.hll_sketch_estimate("sites").alias("sites")))
     near = spread.where((F.col("sites") >= min_sites / NEAR) & (F.col("sites") < min_sites * NEAR)).select("line", "first")
-    exact = lines.select("line", "site").join(near, "line").groupBy("line", "first", "site").agg(F.lit(1)) \
-        .groupBy("line", "first").count().where(F.col("count") >= min_sites)
+    # Each site once before lines meet: a line found everywhere is then a few rows, not a third of all.
+    exact = lines.groupBy("line", "site").agg(F.lit(1)).join(near, "line").groupBy("line", "first").count() \
+        .where(F.col("count") >= min_sites)
     return spread.where(F.col("sites") >= min_sites * NEAR).select("line", "first").union(exact.select("line", "first"))
 
 
