@@ -15,24 +15,38 @@ def rounded_hundredths(total, count):
     return F.when(up, q + 1).otherwise(q)
 
 
-def brand_rank(importance: DataFrame, scores: DataFrame) -> DataFrame:
-    """Mean unadjusted rank and place count per brand, with level and position.
+def levels_by(importance: DataFrame, scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Place count, mean unadjusted rank and level of the branded places of each key.
 
     The mean is rounded half to even at 2 decimals from the exact integer
-    ratio, in integer arithmetic; level = ceil(mean).  Brands are few next to
-    places, so the final ordering runs on the small aggregated table.
+    ratio, in integer arithmetic; level = ceil(mean).
     """
-    brands = scores.select("poi_id", "brand").where(
+    brands = scores.select("poi_id", *keys).where(
         F.col("brand").isNotNull() & (F.trim(F.col("brand")) != ""))
     agg = (importance.select("poi_id", "rank").join(brands, "poi_id")
-           .groupBy("brand").agg(F.sum("rank").cast("bigint").alias("total"),
-                                 F.count(F.lit(1)).alias("poi_count")))
+           .groupBy(*keys).agg(F.sum("rank").cast("bigint").alias("total"),
+                               F.count(F.lit(1)).alias("poi_count")))
     hundredths = rounded_hundredths(F.col("total"), F.col("poi_count"))
-    out = agg.select("brand", F.col("poi_count").cast("bigint"), hundredths.alias("_h")).select(
-        "brand", "poi_count", (F.col("_h") / F.lit(100.0)).alias("mean_rank"),
+    return agg.select(*keys, F.col("poi_count").cast("bigint"), hundredths.alias("_h")).select(
+        *keys, "poi_count", (F.col("_h") / F.lit(100.0)).alias("mean_rank"),
         (F.floor((F.col("_h") + 99) / 100)).cast("int").alias("level"))
+
+
+def brand_rank(importance: DataFrame, scores: DataFrame) -> DataFrame:
+    """Levels of all brands with their position.
+
+    Brands are few next to places, so the final ordering runs on the small
+    aggregated table.
+    """
     order = Window.orderBy(F.desc("mean_rank"), F.desc("poi_count"), F.asc("brand"))
-    return out.withColumn("position", F.row_number().over(order).cast("int"))
+    return levels_by(importance, scores, ["brand"]).withColumn("position", F.row_number().over(order).cast("int"))
+
+
+def brand_city_levels(importance: DataFrame, scores: DataFrame, brands: DataFrame) -> DataFrame:
+    """Level of each brand in each city beside its overall level; a negative gap ranks lower there."""
+    overall = brands.select("brand", F.col("mean_rank").alias("brand_mean_rank"), F.col("level").alias("brand_level"))
+    return levels_by(importance, scores, ["brand", "city"]).join(overall, "brand").withColumn(
+        "level_gap", F.col("level") - F.col("brand_level"))
 
 
 def apply_rank_overrides(ranked: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ cell (partial aggregation absorbs a hot point) before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placerank.functions import wkt as W
@@ -193,6 +193,13 @@ def choose_footprints(square: DataFrame, links: DataFrame, area_cells: DataFrame
     return poly_cells.unionByName(kid_cells).unionByName(sq_cells)
 
 
+def footprint_kind_summary(footprints: DataFrame, places: DataFrame) -> DataFrame:
+    """Places per city and footprint kind, and their share of the city's places with a footprint."""
+    kinds = footprints.select("poi_id", "kind").distinct().join(places.select("poi_id", "city"), "poi_id")
+    counts = kinds.groupBy("city", "kind").agg(F.count(F.lit(1)).alias("places"))
+    return counts.withColumn("share", F.col("places") / F.sum("places").over(Window.partitionBy("city")))
+
+
 def footprint_traffic(cells: DataFrame, gps_cells: DataFrame, id_col: str = "poi_id",
                       owners: DataFrame | None = None) -> DataFrame:
     """Sum of cell traffic over each owner's cells; 0 when none has traffic.

@@ -198,6 +198,12 @@ def gps_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _write(Pipeline(spark, data_dir, False).popularity, output_path(spark, "popularity", out_dir))
 
 
+def footprint_kind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places of each city have a polygon, a children's box or a square as footprint."""
+    p = Pipeline(spark, data_dir)
+    return spatial.footprint_kind_summary(p.footprints, p.places)
+
+
 def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS rows strictly inside each area, with their traffic."""
     areas = spatial.parse_areas(read_table(spark, data_dir, "area_xml"))
@@ -393,6 +399,12 @@ def family_rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     "parent_keywords", "child_keywords"))
 
 
+def brand_city_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand levels per city beside the brand's overall level."""
+    p = Pipeline(spark, data_dir)
+    return adjust.brand_city_levels(p.importance, p.scores, p.brands)
+
+
 def family_rank_inversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Same-category parent-child pairs where the child outranks the parent."""
     pairs = family_rank_pairs(spark, data_dir, out_dir)

@@ -1,12 +1,13 @@
 """Laws of the clustering ranks, brand table and final adjustment."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placerank.operators import adjust, clustering, kmeans, ranking
+from placerank.operators import adjust, clustering, kmeans, ranking, spatial
 from placerank.plans.pipeline import Pipeline
 
 from compare import assert_same_rows, duck, rows_of, sql_rows
@@ -160,3 +161,27 @@ def test_clamp_and_rounding_by_hand(spark):
     brands = spark.createDataFrame([("b", 3), (" ", 5)], "brand string, level int")
     out = {r.poi_id: (r.level, r.new_rank) for r in adjust.clamp_to_brand(ranks, brands).collect()}
     assert out == {"a": (3, 2), "c": (3, 4), "d": (None, 3), "e": (None, 2)}
+
+
+def test_brand_levels_per_city(pipe):
+    rank = {r.poi_id: r.rank for r in pipe.importance.collect()}
+    groups, whole = defaultdict(list), defaultdict(list)
+    for r in pipe.scores.select("poi_id", "brand", "city").collect():
+        if r.brand and r.brand.strip(" ") and r.poi_id in rank:
+            groups[r.brand, r.city].append(rank[r.poi_id])
+            whole[r.brand].append(rank[r.poi_id])
+
+    def level(ranks):
+        return math.ceil(round(sum(ranks) / len(ranks), 2))
+
+    got = {(r.brand, r.city): (r.poi_count, r.level, r.level_gap) for r in adjust.brand_city_levels(pipe.importance, pipe.scores, pipe.brands).collect()}
+    assert got == {k: (len(v), level(v), level(v) - level(whole[k[0]])) for k, v in groups.items()}
+
+
+def test_footprint_kinds_per_city(pipe):
+    city = {r.poi_id: r.city for r in pipe.places.select("poi_id", "city").collect()}
+    kinds = {(r.poi_id, r.kind) for r in pipe.footprints.select("poi_id", "kind").distinct().collect()}
+    expected = _groups([(city[p], k) for p, k in kinds], lambda x: x)
+    got = spatial.footprint_kind_summary(pipe.footprints, pipe.places).collect()
+    assert {(r.city, r.kind): r.places for r in got} == {k: len(v) for k, v in expected.items()}
+    assert all(abs(sum(r.share for r in got if r.city == c) - 1) < 1e-9 for c in {r.city for r in got})
