@@ -49,11 +49,15 @@ def brand_city_levels(importance: DataFrame, scores: DataFrame, brands: DataFram
         "level_gap", F.col("level") - F.col("brand_level"))
 
 
+def hand_ranks(overrides: DataFrame) -> DataFrame:
+    """(poi_id, override_rank): the largest hand-set rank of each place that has one."""
+    return overrides.where(F.col("override_rank").isNotNull()).groupBy("poi_id").agg(
+        F.max("override_rank").cast("int").alias("override_rank"))
+
+
 def apply_rank_overrides(ranked: DataFrame, overrides: DataFrame) -> DataFrame:
     """new_rank is the largest hand-set rank of the place when there is one."""
-    o = overrides.where(F.col("override_rank").isNotNull()).groupBy("poi_id").agg(
-        F.max("override_rank").cast("int").alias("override_rank"))
-    return (ranked.select("poi_id", "rank").join(o, "poi_id", "left")
+    return (ranked.select("poi_id", "rank").join(hand_ranks(overrides), "poi_id", "left")
             .select("poi_id", "rank", "override_rank",
                     F.coalesce("override_rank", "rank").cast("int").alias("new_rank")))
 

@@ -27,22 +27,26 @@ def cell_of(v: Column, size: float) -> Column:
 # ---------------------------------------------------------------------------
 # GPS traffic
 
-def gps_points(gps: DataFrame) -> DataFrame:
-    """Usable GPS rows as x, y, gps_count.
+def read_points(gps: DataFrame) -> DataFrame:
+    """Every GPS row as x, y, gps_count and ``usable``.
 
-    A row is used when the point has exactly one comma, both sides (trimmed)
+    A row is usable when the point has exactly one comma, both sides (trimmed)
     read as finite numbers, and the count is not null.
     """
     parts = F.split(F.col("point"), ",", -1)
-    x = F.trim(parts[0]).try_cast("double")
-    y = F.trim(parts[1]).try_cast("double")
+    x = F.trim(F.get(parts, 0)).try_cast("double")
+    y = F.trim(F.get(parts, 1)).try_cast("double")
 
     def finite(v):
         return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
 
-    return (gps.where(F.col("point").isNotNull() & (F.size(parts) == 2) & F.col("gps_count").isNotNull())
-            .select(x.alias("x"), y.alias("y"), "gps_count")
-            .where(finite(F.col("x")) & finite(F.col("y"))))
+    usable = F.col("point").isNotNull() & (F.size(parts) == 2) & F.col("gps_count").isNotNull() & finite(x) & finite(y)
+    return gps.select(x.alias("x"), y.alias("y"), "gps_count", F.coalesce(usable, F.lit(False)).alias("usable"))
+
+
+def gps_points(gps: DataFrame) -> DataFrame:
+    """Usable GPS rows as x, y, gps_count."""
+    return read_points(gps).where("usable").drop("usable")
 
 
 def gps_cell_counts(gps: DataFrame, cell: float = POI_CELL) -> DataFrame:
@@ -76,9 +80,9 @@ def cover_cells(boxes: DataFrame, cell: float = POI_CELL, id_col: str = "poi_id"
 # ---------------------------------------------------------------------------
 # Area polygons
 
-def parse_areas(area_xml: DataFrame) -> DataFrame:
-    """Well-formed area lines with readable WKT: ids, attributes and parts."""
-    parsed = parse_lines(area_xml, AREA_ELEMENTS).where("well_formed")
+def read_areas(area_xml: DataFrame) -> DataFrame:
+    """Every area line: whether it is well-formed, ids, attributes and polygon parts (null or empty without a polygon)."""
+    parsed = parse_lines(area_xml, AREA_ELEMENTS)
     d = F.col("doc")
 
     def text(name):
@@ -86,14 +90,19 @@ def parse_areas(area_xml: DataFrame) -> DataFrame:
 
     cat, sub = split_type(text("SRC_TYPE"))
     wkt = text("GEOMETRY")
-    return (parsed.select(
-        "line_id",
+    return parsed.select(
+        "line_id", "well_formed",
         F.concat(F.lit("1_"), text("DATAID")).alias("area_id"),
         text("SRC_NAME").alias("name"), text("SRC_CITY").alias("city"),
         cat.alias("category"), sub.alias("sub_category"),
         text("KEYWORDS").alias("keywords"),
         wkt.alias("wkt"), W.parse_parts(wkt).alias("parts"))
-        .where(F.col("parts").isNotNull() & (F.size("parts") > 0)))
+
+
+def parse_areas(area_xml: DataFrame) -> DataFrame:
+    """Well-formed area lines with readable WKT: ids, attributes and parts."""
+    return read_areas(area_xml).where("well_formed").where(
+        F.col("parts").isNotNull() & (F.size("parts") > 0)).drop("well_formed")
 
 
 def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:

@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placerank.functions import geo
-from placerank.operators import adjust, hierarchy, names, neighbors, ranking, scoring, search, spatial
+from placerank.operators import (accounting, adjust, calibration, duplicates, hierarchy, names, nearest, neighbors, ranking,
+                                 scoring, search, spatial)
 from placerank.operators import features as feat
 from placerank.plans.pipeline import Pipeline
-from placerank.session import output_path, output_root, path_exists
+from placerank.session import materialize, output_path, output_root, path_exists
 from placerank.sources import encoded_text, partitioned, place_feed
 from placerank.sources.tables import SCHEMAS, read_table, table_path
 from placerank.streaming import jobs as streams
@@ -72,6 +74,22 @@ def duplicate_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_first.l").alias("first_line_id"))
 
 
+def account_for_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each input table that a ranking run uses, and why it leaves out the others."""
+    p = Pipeline(spark, data_dir)
+    used = ["place_xml", "area_xml", "place_edges", "gps_traffic", "search_hits", "rank_overrides"]
+    return accounting.account_for_inputs(p.places, p.links, {name: p.table(name) for name in used})
+
+
+def merge_duplicate_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One id for places delivered under several; the places that keep theirs are written to ``merged_places``."""
+    candidates = materialize(place_feed.best_per_place(place_feed.place_candidates(read_table(spark, data_dir, "place_xml"))))
+    merged = materialize(duplicates.merge_duplicates(candidates, *names.script_mapping(read_table(spark, data_dir, "script_pairs"))))
+    kept = candidates.join(merged.where("poi_id = kept_id").select("poi_id"), "poi_id", "left_semi")
+    _write(kept.select(*place_feed.PLACE_COLUMNS), output_path(spark, "merged_places", out_dir))
+    return merged
+
+
 def provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten provider review, price and rating values per well-formed line."""
     return place_feed.provider_metrics(read_table(spark, data_dir, "place_xml"))
@@ -204,6 +222,12 @@ def footprint_kind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.footprint_kind_summary(p.footprints, p.places)
 
 
+def traffic_without_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with GPS traffic outside every footprint, each with the nearest known place."""
+    p = Pipeline(spark, data_dir)
+    return nearest.unmapped_traffic(p.gps_cells, p.footprints, p.places, spatial.POI_CELL)
+
+
 def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS rows strictly inside each area, with their traffic."""
     areas = spatial.parse_areas(read_table(spark, data_dir, "area_xml"))
@@ -263,6 +287,15 @@ def weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).weighted
 
 
+def calibrate_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score weights per category learnt from hand-set ranks; written to ``calibrated/category_weights.parquet``,
+    where a ranking run can read them in place of the hand-made table."""
+    p = Pipeline(spark, data_dir)
+    fitted = materialize(calibration.calibrate_weights(p.scores, adjust.hand_ranks(p.table("rank_overrides"))))
+    _write(calibration.weight_table(fitted), table_path(output_path(spark, "calibrated", out_dir), "category_weights"))
+    return fitted
+
+
 # -- clustering and ranks ----------------------------------------------------
 
 def choose_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +506,12 @@ def rerank_one_city(spark: SparkSession, data_dir: str, out_dir: str | None = No
     p = Pipeline(spark, data_dir)
     scores = spark.read.parquet(f"{out}/scores_by_city")
     p.scores = partitioned.read_by_key(spark, f"{out}/scores_by_city", scores.schema, ["city"]).where(F.col("city") == city)
-    p.brands = spark.read.parquet(f"{out}/brand_rank")
+    return _replace_city(p, out, city)
+
+
+def _replace_city(p: Pipeline, out: str, city: str) -> DataFrame:
+    """Rank the city whose scores ``p`` holds and replace its folders in the rank tables under ``out``."""
+    p.brands = p.spark.read.parquet(f"{out}/brand_rank")
 
     def replace(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
         return _write_keyed(df, f"{out}/{name}", keys, only_present=True).where(F.col("city") == city)
@@ -485,6 +523,35 @@ def rerank_one_city(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return replace(p.adjusted.select(*FINAL_COLUMNS), "final_ranks", ["city"])
 
 
+def refresh_city_ranks(spark: SparkSession, data_dir: str, out_dir: str, city: str = RERANK_CITY) -> DataFrame:
+    """Rank one city from new data and replace it in the tables of an earlier full run under ``out_dir``.
+
+    Other cities stay as they were published, and brand levels are those of the
+    earlier run.  Returns the five rank tables with all cities (see ``rank_tables``).
+    A category that the new data no longer has in the city keeps its old importance ranks.
+    """
+    p = Pipeline(spark, data_dir)
+    scoring.require_valid_rules(p.rules)
+    scores = materialize(scoring.score_features(p.features.where(F.col("city") == city), p.rules))
+    p.scores = _write_keyed(scores, f"{out_dir}/scores_by_city", ["city"], only_present=True).where(F.col("city") == city)
+    _replace_city(p, out_dir, city)
+    return rank_tables(spark, out_dir)
+
+
+def rank_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rank tables of a full run as one: rank_table, poi_id, city, rank, hot_rank and hit_rank, null where a table lacks one."""
+    found = []
+    for table, folder, final in [("importance", "importance_ranks", "rank"), ("hot", "hot_ranks", None), ("hit", "hit_ranks", None),
+                                 ("combined", "combined_ranks", "rank"), ("final", "final_ranks", "final_rank")]:
+        path = f"{out_dir}/{folder}"
+        schema = T.StructType([T.StructField("city", T.StringType()) if f.name == "city" else f for f in spark.read.parquet(path).schema])
+        rows = partitioned.read_by_key(spark, path, schema, ["city"])
+        ranks = {"rank": final, "hot_rank": "hot_rank", "hit_rank": "hit_rank"}
+        found.append(rows.select(F.lit(table).alias("rank_table"), "poi_id", "city", *(
+            (F.col(own) if own in rows.columns else F.lit(None)).cast("int").alias(name) for name, own in ranks.items())))
+    return reduce(DataFrame.union, found)
+
+
 # -- exports ---------------------------------------------------------------------
 
 EXPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -554,6 +621,21 @@ def search_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_query_counts(read_table(spark, data_dir, "search_log"))
 
 
+def search_hits_from_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Searches that name each place, from the raw log.
+
+    Writes ``renewed/search_hits.parquet``, which can stand in for the search click table,
+    and ``unmatched_searches``, the queries that name no place with their counts.
+    """
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    keys = materialize(search.search_keys(places, *names.script_mapping(read_table(spark, data_dir, "script_pairs"))))
+    counts = materialize(search.search_counts(read_table(spark, data_dir, "search_log")))
+    hits = materialize(search.hits_by_name(keys, counts))
+    _write(hits.select("poi_id", F.col("hit_count")), table_path(output_path(spark, "renewed", out_dir), "search_hits"))
+    _write(counts.join(keys, "query", "left_anti"), output_path(spark, "unmatched_searches", out_dir))
+    return hits
+
+
 def distinct_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches and an estimate of distinct cleaned queries per UTC day."""
     return search.distinct_queries_per_day(read_table(spark, data_dir, "search_log"))
