@@ -7,8 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placerank.session import checkpoint_root
-
 #: Bytes of text that one Python task holds at once; a longer document stands alone.
 SHARD_BYTES = 12 << 20
 
@@ -29,9 +27,3 @@ def shard_documents(docs: DataFrame) -> tuple[DataFrame, int]:
 def part_bits(keys: float, most: int = 2_000_000) -> int:
     """Leading key bits that split so many evenly spread keys into parts of at most about ``most``."""
     return max(2, math.ceil(math.log2(max(keys, 1) / most)))
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder, which all executors share."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placerank.llm.components import connected_components
-from placerank.llm.shards import saved
+from placerank.operators.components import connected_components
+from placerank.session import saved
 
 SEED = 42
 BYTES = 8
@@ -44,8 +44,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Data
     prints = saved(prints)
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("smallest"))
     links = fingerprint_links(nodes.select("bits"), distance)
-    groups = connected_components(nodes, links)
-    return prints.join(groups, "bits").select(
+    groups = connected_components(nodes.select(F.col("bits").alias("key"), F.col("smallest").alias("label")), links)
+    return prints.join(groups.withColumnRenamed("key", "bits"), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))
 
