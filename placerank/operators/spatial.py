@@ -105,8 +105,11 @@ def parse_areas(area_xml: DataFrame) -> DataFrame:
         F.col("parts").isNotNull() & (F.size("parts") > 0)).drop("well_formed")
 
 
-def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
-    """Grid cells of the lattice samples strictly inside each area.
+def raster_runs(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
+    """The lattice samples strictly inside each area, as runs of grid cells.
+
+    One row per run: area_id, multi (the area has several parts), the row cy, its
+    first and last cell (lo, hi) and the cells between them to leave out (gaps).
 
     Samples sit at (xmin + step*i, ymin + step*j) from the area's own box.
     Edge crossings are computed once per lattice row and polygon part (an
@@ -114,8 +117,8 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
     gives a run of sample indices, from which the few samples lying on an
     edge (a crossing point or a horizontal edge) are subtracted as small
     index sets.  Holes fall out of the even-odd pairing.  Step equals the
-    cell size, so the samples of one part map to distinct cells; only areas
-    with several parts need a final de-duplication.
+    cell size, so neighbouring samples lie in neighbouring cells and the runs of
+    one part don't overlap; those of an area with several parts may.
     """
     xmin, _xmax, ymin, ymax = W.bbox(F.col("parts"))
     a = spread(areas).select("area_id", "parts", xmin.alias("x0"), ymin.alias("y0"), ymax.alias("ymax"),
@@ -158,17 +161,28 @@ def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
     # Samples strictly between the crossings, by index.
     i_lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("run.lo") + eps - x0) / s).cast("bigint") + 1)
     i_hi = F.ceil((F.col("run.hi") - eps - x0) / s).cast("bigint") - 1
-    runs = runs.where(i_lo <= i_hi).select(
-        "area_id", "multi", "x0", "py",
-        F.array_except(F.sequence(i_lo, i_hi), F.col("edge_idx")).alias("idx"))
-    cells = (runs.select("area_id", "multi", "x0", "py", F.explode("idx").alias("i"))
-             .select("area_id", "multi", cell_of(x0 + s * F.col("i"), step).alias("cx"),
-                     cell_of(F.col("py"), step).alias("cy")))
+    def cx(i):
+        return cell_of(x0 + s * i, step)
+
+    gaps = F.transform(F.filter("edge_idx", lambda i: (i >= i_lo) & (i <= i_hi)), cx)
+    return runs.where(i_lo <= i_hi).select(
+        "area_id", "multi", cell_of(F.col("py"), step).alias("cy"), cx(i_lo).alias("lo"), cx(i_hi).alias("hi"),
+        gaps.alias("gaps")).where(F.col("hi") - F.col("lo") + 1 > F.size("gaps"))
+
+
+def run_cells(runs: DataFrame) -> DataFrame:
+    """Every grid cell of the areas' runs, once per area."""
+    cells = runs.select("area_id", "multi", F.explode(F.array_except(F.sequence("lo", "hi"), "gaps")).alias("cx"), "cy")
     single = cells.where(~F.col("multi")).drop("multi")
     multi = cells.where(F.col("multi")).drop("multi").dropDuplicates(["area_id", "cx", "cy"])
     return single.unionByName(multi)
 
 
+def rasterize(areas: DataFrame, step: float = POI_CELL) -> DataFrame:
+    """Grid cells of the lattice samples strictly inside each area."""
+    return run_cells(raster_runs(areas, step))
+
+
 def area_place_links(areas: DataFrame) -> DataFrame:
     """Place named by each area's keywords; places named twice are dropped."""
     token = F.regexp_extract(F.col("keywords"), r"\$\$POI:(\d+)-[^$]*\$\$", 1)
@@ -209,22 +223,69 @@ def footprint_kind_summary(footprints: DataFrame, places: DataFrame) -> DataFram
     return counts.withColumn("share", F.col("places") / F.sum("places").over(Window.partitionBy("city")))
 
 
-def footprint_traffic(cells: DataFrame, gps_cells: DataFrame, id_col: str = "poi_id",
-                      owners: DataFrame | None = None) -> DataFrame:
-    """Sum of cell traffic over each owner's cells; 0 when none has traffic.
+#: Cells in a row that meet the runs of areas under one key.
+RUN_BLOCK = 64
+#: Side in cells of the finest blocks in which boxes meet traffic; each level is as many times wider.
+BOX_BLOCK, LEVELS = 8, 4
+
 
-    ``cells`` must hold each (owner, cell) once, as the footprint and raster
-    operators produce them, so no de-duplication shuffle is spent here.  Only
-    cells with traffic take part in the aggregation; owners without any get
-    0 from ``owners`` (one row per owner; derived from ``cells`` if absent).
+def run_traffic(runs: DataFrame, gps_cells: DataFrame) -> DataFrame:
+    """(area_id, gps_count): traffic in the cells of each area's runs; 0 when none has any.
+
+    Runs meet traffic by row and block of columns, so the rows joined grow with the
+    areas' edges and the traffic in them, not with the cells they cover.
+    """
+    blocks = F.sequence(F.floor(F.col("lo") / RUN_BLOCK), F.floor(F.col("hi") / RUN_BLOCK))
+    keyed = runs.select("area_id", "multi", "cy", "lo", "hi", "gaps", F.explode(blocks).alias("block"))
+    traffic = gps_cells.select("cx", "cy", "gps_count", F.floor(F.col("cx") / RUN_BLOCK).alias("block"))
+    hit = keyed.join(traffic, ["cy", "block"]).where(
+        F.col("cx").between(F.col("lo"), F.col("hi")) & ~F.array_contains("gaps", F.col("cx"))).select(
+        "area_id", "multi", "cx", "cy", "gps_count")
+    once = hit.where(~F.col("multi")).unionByName(hit.where("multi").dropDuplicates(["area_id", "cx", "cy"]))
+    sums = once.groupBy("area_id").agg(F.sum("gps_count").alias("gps_count"))
+    return runs.select("area_id").distinct().join(sums, "area_id", "left").select(
+        "area_id", F.coalesce("gps_count", F.lit(0)).cast("bigint").alias("gps_count"))
+
+
+def box_traffic(boxes: DataFrame, gps_cells: DataFrame, cell: float = POI_CELL) -> DataFrame:
+    """(poi_id, hot_count): traffic in the cells each box touches; 0 when none has any.
+
+    A box meets traffic in blocks of cells, wider ones for a wider box, so that a
+    children's box with one far-off child is still a few dozen rows.
     """
-    hit = (cells.select(id_col, "cx", "cy")
-           .join(gps_cells.select("cx", "cy", "gps_count"), ["cx", "cy"])
-           .groupBy(id_col).agg(F.sum("gps_count").alias("_sum")))
-    if owners is None:
-        owners = cells.select(id_col).distinct()
-    return (owners.select(id_col).join(hit, id_col, "left")
-            .select(id_col, F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("hot_count")))
+    corners = boxes.select("poi_id", *(cell_of(F.col(c), cell).alias(c) for c in ["xmin", "xmax", "ymin", "ymax"]))
+    wide = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level, side = F.lit(0), F.lit(BOX_BLOCK)
+    for n in range(1, LEVELS):
+        over = wide >= BOX_BLOCK ** (n + 1)
+        level, side = F.when(over, n).otherwise(level), F.when(over, BOX_BLOCK ** (n + 1)).otherwise(side)
+
+    def block(v):
+        return F.floor(v / F.col("side"))
+
+    keyed = corners.select("*", level.alias("level"), side.alias("side")).select(
+        "*", F.explode(F.sequence(block(F.col("xmin")), block(F.col("xmax")))).alias("bx")).select(
+        "*", F.explode(F.sequence(block(F.col("ymin")), block(F.col("ymax")))).alias("by")).drop("side")
+    sides = F.array(*(F.struct(F.lit(n).alias("level"), F.lit(BOX_BLOCK ** (n + 1)).alias("side")) for n in range(LEVELS)))
+    traffic = gps_cells.select("cx", "cy", "gps_count", F.explode(sides).alias("s")).select(
+        "cx", "cy", "gps_count", "s.level", F.floor(F.col("cx") / F.col("s.side")).alias("bx"), F.floor(F.col("cy") / F.col("s.side")).alias("by"))
+    sums = keyed.join(traffic, ["level", "bx", "by"]).where(
+        F.col("cx").between(F.col("xmin"), F.col("xmax")) & F.col("cy").between(F.col("ymin"), F.col("ymax"))).groupBy(
+        "poi_id").agg(F.sum("gps_count").alias("hot_count"))
+    return boxes.select("poi_id").join(sums, "poi_id", "left").select(
+        "poi_id", F.coalesce("hot_count", F.lit(0)).cast("bigint").alias("hot_count"))
+
+
+def footprint_traffic(square: DataFrame, links: DataFrame, area_runs: DataFrame, child_boxes: DataFrame,
+                      gps_cells: DataFrame) -> DataFrame:
+    """(poi_id, hot_count): traffic in each place's footprint, chosen as in ``choose_footprints`` but never listed as cells."""
+    areas = links.select("poi_id", "area_id").join(run_traffic(area_runs, gps_cells), "area_id")
+    outlined = square.select("poi_id").join(areas, "poi_id").select("poi_id", F.col("gps_count").alias("hot_count"))
+    corners = ["xmin", "xmax", "ymin", "ymax"]
+    kids = child_boxes.select("poi_id", *(F.col(c).alias(f"kids_{c}") for c in corners))
+    rest = square.join(links.join(area_runs.select("area_id").distinct(), "area_id", "left_semi"), "poi_id", "left_anti")
+    boxes = rest.join(kids, "poi_id", "left").select("poi_id", *(F.coalesce(f"kids_{c}", c).alias(c) for c in corners))
+    return outlined.unionByName(box_traffic(boxes, gps_cells))
 
 
 def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> DataFrame:

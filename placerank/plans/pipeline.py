@@ -77,9 +77,13 @@ class Pipeline:
     def area_links(self) -> DataFrame:
         return spatial.area_place_links(self.areas)
 
+    @cached_property
+    def area_runs(self) -> DataFrame:
+        return self._shared(spatial.raster_runs(self.areas, spatial.POI_CELL))
+
     @cached_property
     def area_cells(self) -> DataFrame:
-        return self._shared(spatial.rasterize(self.areas, spatial.POI_CELL))
+        return spatial.run_cells(self.area_runs)
 
     @cached_property
     def footprints(self) -> DataFrame:
@@ -87,13 +91,12 @@ class Pipeline:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return spatial.footprint_traffic(self.footprints, self.gps_cells, owners=self.squares)
+        return spatial.footprint_traffic(self.squares, self.area_links, self.area_runs, self.child_boxes, self.gps_cells)
 
     @cached_property
     def area_totals(self) -> DataFrame:
-        fine = spatial.rasterize(self.areas, spatial.AREA_CELL)
         cells = spatial.gps_cell_counts(self.table("gps_traffic"), spatial.AREA_CELL)
-        totals = spatial.footprint_traffic(fine, cells, "area_id").withColumnRenamed("hot_count", "gps_count")
+        totals = spatial.run_traffic(self._shared(spatial.raster_runs(self.areas, spatial.AREA_CELL)), cells)
         return totals.join(self.areas.select("area_id", "name", "city", "category", "sub_category", "wkt"),
                            "area_id").select("area_id", "name", "city", "category", "sub_category", "wkt",
                                              "gps_count")

@@ -1,6 +1,7 @@
 """Grid joins, mentions and polygon rasters against brute force."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -293,3 +294,26 @@ def test_footprint_choice_order(pipe):
         else:
             expected = "square"
         assert kinds[pid] == expected, pid
+
+
+def test_area_totals_equal_listed_cells(pipe):
+    traffic = {(r.cx, r.cy): r.gps_count for r in spatial.gps_cell_counts(pipe.table("gps_traffic"), 10).collect()}
+    want = {}
+    for r in spatial.rasterize(pipe.areas, 10).distinct().collect():
+        want[r.area_id] = want.get(r.area_id, 0) + traffic.get((r.cx, r.cy), 0)
+    assert {r.area_id: r.gps_count for r in pipe.area_totals.collect()} == want and any(want.values())
+
+
+def test_box_traffic_at_every_width(spark):
+    # Made-up traffic cells and boxes from a single cell to thousands of cells wide.
+    rng = random.Random(2)
+    cells = {(int(rng.gauss(0, s)), int(rng.gauss(0, s))): rng.randint(0, 9) for s in (5, 50, 500, 5000) for _ in range(300)}
+    boxes = []
+    for i, side in enumerate([0, 300, 390, 410, 3190, 3210, 25_590, 25_610, 204_790, 204_810, 600_000] * 4):
+        x, y = rng.gauss(-side / 2, 100), rng.gauss(-side / 2, 100)
+        boxes.append((f"p{i}", x, x + side, y, y + side / (1 + i % 3)))
+    got = spatial.box_traffic(spark.createDataFrame(boxes, "poi_id string, xmin double, xmax double, ymin double, ymax double"),
+                              spark.createDataFrame([(*c, n) for c, n in cells.items()], "cx long, cy long, gps_count long"))
+    want = {i: sum(n for (cx, cy), n in cells.items() if x1 // 50 <= cx <= x2 // 50 and y1 // 50 <= cy <= y2 // 50)
+            for i, x1, x2, y1, y2 in boxes}
+    assert {r.poi_id: r.hot_count for r in got.collect()} == want
