@@ -66,28 +66,26 @@ def clamp(r, level):
     return F.when(level.isNotNull(), F.least(F.greatest(r, level - 1), level + 1)).otherwise(r)
 
 
-def brand_levels(ranked: DataFrame, brands: DataFrame) -> DataFrame:
-    """Each place's brand level (null without a known, non-blank brand)."""
-    lv = brands.select("brand", "level")
-    return (ranked.select("poi_id", "brand")
-            .join(lv, "brand", "left")
-            .select("poi_id", "brand", F.when(F.trim(F.col("brand")) != "", F.col("level")).alias("level")))
+def with_brand_level(ranked: DataFrame, brands: DataFrame) -> DataFrame:
+    """Add the level of each place's brand (null without a known, non-blank brand).
+
+    Most places have no brand; each gets a key of its own, so that they don't meet in one task.
+    """
+    key = F.when(F.trim("brand") != "", F.col("brand")).otherwise(F.concat(F.lit("\x00"), "poi_id"))
+    levels = brands.select(F.col("brand").alias("_key"), "level")
+    return ranked.withColumn("_key", key).join(levels, "_key", "left").drop("_key")
 
 
 def clamp_to_brand(ranked: DataFrame, brands: DataFrame) -> DataFrame:
-    lv = brand_levels(ranked, brands)
-    return (ranked.select("poi_id", "rank").join(lv, "poi_id")
-            .select("poi_id", "brand", "rank", "level",
-                    clamp(F.col("rank"), F.col("level")).cast("int").alias("new_rank")))
+    return with_brand_level(ranked.select("poi_id", "brand", "rank"), brands).select(
+        "poi_id", "brand", "rank", "level", clamp(F.col("rank"), F.col("level")).cast("int").alias("new_rank"))
 
 
 def adjust_ranks(ranked: DataFrame, overrides: DataFrame, brands: DataFrame) -> DataFrame:
     """Overrides first, then the brand clamp; hot and hit ranks unchanged."""
-    ov = apply_rank_overrides(ranked, overrides).select("poi_id", "override_rank", "new_rank")
-    lv = brand_levels(ranked, brands).select("poi_id", "level")
-    out = ranked.join(ov, "poi_id").join(lv, "poi_id")
+    out = with_brand_level(ranked.join(hand_ranks(overrides), "poi_id", "left"), brands)
     return out.select("poi_id", "city", "category", "brand", "rank", "override_rank", "level",
-                      clamp(F.col("new_rank"), F.col("level")).cast("int").alias("final_rank"),
+                      clamp(F.coalesce("override_rank", "rank"), F.col("level")).cast("int").alias("final_rank"),
                       "hot_rank", "hit_rank")
 
 

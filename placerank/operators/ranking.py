@@ -31,11 +31,6 @@ def importance_labels(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) ->
     return C.label_rows(weighted, IMPORTANCE_KEYS, "weighted", labelled)
 
 
-def grouped_kmeans(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    out = importance_labels(weighted, local_limit)
-    return out.select("poi_id", "city", "category", "cluster", "centre")
-
-
 def importance_rank(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
     out = importance_labels(weighted, local_limit)
     return out.select("poi_id", "city", "category", "weighted_score", F.col("rank").cast("int"))
@@ -110,22 +105,6 @@ def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS) -> DataFrame:
     return per_k.groupBy(*IMPORTANCE_KEYS, "k").applyInPandas(cost, schema)
 
 
-def cluster_tiers(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    """Per group and cluster: its centre's coordinate sum and its tier."""
-    out = importance_labels(weighted, local_limit)
-    return (out.groupBy("city", "category", "cluster")
-            .agg(F.first("value").alias("value"), F.first("rank").alias("tier"),
-                 F.count(F.lit(1)).alias("places")))
-
-
-def order_tiers(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    """Per group, each tier number with the mean of the cluster values it holds."""
-    tiers = cluster_tiers(weighted, local_limit)
-    return (tiers.groupBy("city", "category", "tier")
-            .agg(F.avg("value").alias("tier_centre"), F.count(F.lit(1)).alias("clusters"),
-                 F.sum("places").alias("places")))
-
-
 def combine_ranks(scores: DataFrame, importance: DataFrame, hot: DataFrame, hit: DataFrame) -> DataFrame:
     """Places with all three ranks, side by side."""
     attrs = scores.select("poi_id", "name", "city", "category", "sub_category", "brand")

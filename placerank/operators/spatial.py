@@ -15,6 +15,7 @@ from placerank.functions import wkt as W
 from placerank.functions.text import split_type
 from placerank.sources.place_feed import AREA_ELEMENTS, parse_lines
 from placerank.operators.util import broadcast_if_small, spread
+from placerank.session import materialize
 
 POI_CELL = 50
 AREA_CELL = 10
@@ -279,12 +280,13 @@ def box_traffic(boxes: DataFrame, gps_cells: DataFrame, cell: float = POI_CELL)
 def footprint_traffic(square: DataFrame, links: DataFrame, area_runs: DataFrame, child_boxes: DataFrame,
                       gps_cells: DataFrame) -> DataFrame:
     """(poi_id, hot_count): traffic in each place's footprint, chosen as in ``choose_footprints`` but never listed as cells."""
-    areas = links.select("poi_id", "area_id").join(run_traffic(area_runs, gps_cells), "area_id")
+    areas = materialize(links.select("poi_id", "area_id").join(run_traffic(area_runs, gps_cells), "area_id"))
+    square = materialize(square)
     outlined = square.select("poi_id").join(areas, "poi_id").select("poi_id", F.col("gps_count").alias("hot_count"))
     corners = ["xmin", "xmax", "ymin", "ymax"]
     kids = child_boxes.select("poi_id", *(F.col(c).alias(f"kids_{c}") for c in corners))
-    rest = square.join(links.join(area_runs.select("area_id").distinct(), "area_id", "left_semi"), "poi_id", "left_anti")
-    boxes = rest.join(kids, "poi_id", "left").select("poi_id", *(F.coalesce(f"kids_{c}", c).alias(c) for c in corners))
+    rest = square.join(areas.select("poi_id"), "poi_id", "left_anti")
+    boxes = materialize(rest.join(kids, "poi_id", "left").select("poi_id", *(F.coalesce(f"kids_{c}", c).alias(c) for c in corners)))
     return outlined.unionByName(box_traffic(boxes, gps_cells))
 
 

@@ -213,7 +213,7 @@ def choose_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Traffic inside each place's footprint; written to ``popularity``."""
-    return _write(Pipeline(spark, data_dir, False).popularity, output_path(spark, "popularity", out_dir))
+    return _write(Pipeline(spark, data_dir).popularity, output_path(spark, "popularity", out_dir))
 
 
 def footprint_kind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_gps_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic of each area measured on the 10-unit grid."""
-    return Pipeline(spark, data_dir, False).area_totals.drop("wkt")
+    return Pipeline(spark, data_dir).area_totals.drop("wkt")
 
 
 # -- features and scores -------------------------------------------------------
