@@ -132,7 +132,8 @@ def test_place_ingest_stream_with_restart(spark, pipe):
         r.line_id for r in place_feed.malformed_lines(pipe.table("place_xml")).collect())
 
 
-def test_gps_stream_with_restart(spark, pipe):
+def test_gps_stream_with_restart(spark, pipe, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 3)
     base = _fresh("stream-gps-")
     src = f"{base}/landing"
     gps = pipe.table("gps_traffic").withColumn("_o", F.monotonically_increasing_id())
@@ -143,6 +144,7 @@ def test_gps_stream_with_restart(spark, pipe):
     _land(files[1:], src)
     got = streams.gps_cell_counts_stream(spark, src, **kw)
     expected = spatial.gps_cell_counts(pipe.table("gps_traffic"))
+    assert sorted(os.listdir(kw["table"])) == ["batch-0", "batch-1", "batch-2", "batch-3", "snapshot-2"]
     cols = ["cx", "cy", "gps_rows", "gps_count"]
     assert_same_rows(rows_of(got, cols), rows_of(expected, cols))
 
