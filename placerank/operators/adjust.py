@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placerank.operators.util import numbered
+
 
 def rounded_hundredths(total, count):
     """round(total / count, 2) half to even, in integer hundredths (exact)."""
@@ -33,13 +35,9 @@ def levels_by(importance: DataFrame, scores: DataFrame, keys: list[str]) -> Data
 
 
 def brand_rank(importance: DataFrame, scores: DataFrame) -> DataFrame:
-    """Levels of all brands with their position.
-
-    Brands are few next to places, so the final ordering runs on the small
-    aggregated table.
-    """
-    order = Window.orderBy(F.desc("mean_rank"), F.desc("poi_count"), F.asc("brand"))
-    return levels_by(importance, scores, ["brand"]).withColumn("position", F.row_number().over(order).cast("int"))
+    """Levels of all brands with their position: highest mean first, then most places, then by name."""
+    order = [F.desc("mean_rank"), F.desc("poi_count"), F.asc("brand")]
+    return numbered(levels_by(importance, scores, ["brand"]), order, "position")
 
 
 def brand_city_levels(importance: DataFrame, scores: DataFrame, brands: DataFrame) -> DataFrame:

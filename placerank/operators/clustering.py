@@ -90,7 +90,16 @@ def _fit_group_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
 def fit_groups(rows: DataFrame, keys: list[str], vec: str, sizes: DataFrame,
                local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Label each distinct vector of each group: cluster, centre, value, rank."""
-    distinct = (rows.groupBy(*keys, F.col(vec).alias("vec")).agg(F.count(F.lit(1)).alias("w")))
+    return fit_vectors(distinct_vectors(rows, keys, vec), keys, sizes, local_limit)
+
+
+def distinct_vectors(rows: DataFrame, keys: list[str], vec: str) -> DataFrame:
+    """(keys, vec, w): each group's distinct vectors with their row counts."""
+    return rows.groupBy(*keys, F.col(vec).alias("vec")).agg(F.count(F.lit(1)).alias("w"))
+
+
+def fit_vectors(distinct: DataFrame, keys: list[str], sizes: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+    """As ``fit_groups``, from distinct vectors and their row counts."""
     with_k = _null_safe_join(distinct, sizes.select(*keys, "d", "k", "tiers"), keys)
     local = with_k.where(F.col("d") <= local_limit).drop("d")
     schema = _fit_schema(with_k, keys)

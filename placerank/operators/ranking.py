@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placerank.operators import clustering as C
-from placerank.operators import kmeans
+from placerank.session import materialize
 
 IMPORTANCE_KEYS = ["city", "category"]
 CITY_KEYS = ["city"]
@@ -83,26 +80,20 @@ def choose_cluster_counts(weighted: DataFrame, scores: DataFrame, area_totals: D
     return out
 
 
-def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS) -> DataFrame:
-    """Within-cluster sum of squares per group of more than 5 rows, for each k."""
-    distinct = weighted.groupBy(*IMPORTANCE_KEYS, F.col("weighted").alias("vec")).agg(
-        F.count(F.lit(1)).alias("w"))
-    sizes = distinct.groupBy(*IMPORTANCE_KEYS).agg(F.sum("w").alias("n")).where("n > 5")
-    per_k = (C._null_safe_join(distinct, sizes.select(*IMPORTANCE_KEYS), IMPORTANCE_KEYS)
-             .withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))))
-    schema = T.StructType([weighted.schema["city"], weighted.schema["category"],
-                           T.StructField("k", T.IntegerType()), T.StructField("cost", T.DoubleType())])
-
-    def cost(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = np.array(pdf["vec"].tolist(), dtype=float)
-        w = pdf["w"].to_numpy(dtype=float)
-        k = int(pdf["k"].iloc[0])
-        labels, centres = kmeans.fit(pts, w, k)
-        total = float((w * ((pts - centres[labels]) ** 2).sum(axis=1)).sum())
-        return pd.DataFrame({"city": [pdf["city"].iloc[0]], "category": [pdf["category"].iloc[0]],
-                             "k": [k], "cost": [total]})
-
-    return per_k.groupBy(*IMPORTANCE_KEYS, "k").applyInPandas(cost, schema)
+def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
+    """Within-cluster sum of squares per group of more than 5 rows, for each k.
+
+    Every k is a ranking group of its own, fitted like any other.
+    """
+    keys = [*IMPORTANCE_KEYS, "clusters"]
+    vectors = materialize(C.distinct_vectors(weighted, IMPORTANCE_KEYS, "weighted")
+                          .withColumn("clusters", F.explode(F.array(*[F.lit(k) for k in ks]))))
+    sizes = vectors.groupBy(*keys).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).where("n > 5").select(
+        *keys, "d", F.least("clusters", "d").cast("int").alias("k"), F.lit(1).alias("tiers"))
+    fitted = C.fit_vectors(vectors, keys, sizes, local_limit)
+    gap = F.aggregate(F.zip_with("vec", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    return C.label_rows(vectors, keys, "vec", fitted).groupBy(*keys).agg(F.sum(F.col("w") * gap).alias("cost")).select(
+        *IMPORTANCE_KEYS, F.col("clusters").alias("k"), "cost")
 
 
 def combine_ranks(scores: DataFrame, importance: DataFrame, hot: DataFrame, hit: DataFrame) -> DataFrame:

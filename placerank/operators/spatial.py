@@ -294,21 +294,23 @@ def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> D
     """GPS rows strictly inside each area, with traffic totals.
 
     GPS rows are first collapsed to distinct points (a hot point becomes one
-    row); points and area boxes meet on coarse cells, and the exact even-odd
-    test runs only on those candidates.
+    row).  Points meet areas on coarse cells; each cell carries the edges that
+    reach its row of cells, all that the exact even-odd test needs there.
     """
     pts = (gps_points(gps).groupBy("x", "y")
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("gps_count").alias("total"))
            .withColumn("cx", cell_of(F.col("x"), cell)).withColumn("cy", cell_of(F.col("y"), cell)))
     xmin, xmax, ymin, ymax = W.bbox(F.col("parts"))
-    boxes = areas.select("area_id", W.part_edges(F.col("parts")).alias("edges"),
-                         xmin.alias("xmin"), xmax.alias("xmax"), ymin.alias("ymin"), ymax.alias("ymax"))
-    area_cells = cover_cells(boxes, cell, "area_id")
-    cand = (area_cells.join(pts, ["cx", "cy"])
-            .join(boxes, "area_id"))
+    shapes = areas.select("area_id", W.part_edges(F.col("parts")).alias("edges"),
+                          F.sequence(cell_of(xmin, cell), cell_of(xmax, cell)).alias("columns"),
+                          F.sequence(cell_of(ymin, cell), cell_of(ymax, cell)).alias("rows"))
+    rows = shapes.select("area_id", "edges", "columns", F.explode("rows").alias("cy"))
+    low, high = F.col("cy") * cell - 1, (F.col("cy") + 1) * cell + 1
+    near = F.transform("edges", lambda part: F.filter(
+        part, lambda e: (F.greatest(e["y1"], e["y2"]) >= low) & (F.least(e["y1"], e["y2"]) <= high)))
+    cells = rows.select("area_id", "cy", near.alias("edges"), F.explode("columns").alias("cx"))
     inside = F.exists("edges", lambda part: W.strictly_inside(F.col("x"), F.col("y"), part))
-    return (cand.where((F.col("x") > F.col("xmin")) & (F.col("x") < F.col("xmax"))
-                       & (F.col("y") > F.col("ymin")) & (F.col("y") < F.col("ymax")) & inside)
+    return (cells.join(pts, ["cx", "cy"]).where(inside)
             .groupBy("area_id")
             .agg(F.sum("rows").cast("bigint").alias("point_rows"),
                  F.sum("total").cast("bigint").alias("gps_count")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placerank.session import materialize
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a lookup table only after checking its row count.
@@ -17,6 +19,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add each row's position, from 1, in a total order of all rows.
+
+    The sort is spread over partitions; a row's position is its place in its
+    partition after the rows of the partitions before.
+    """
+    ordered = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_part", F.shiftright("_at", 33))  # the id holds the partition above 33 bits of row number
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("rows")).select(
+        "_part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    return ordered.join(F.broadcast(parts), "_part").withColumn(name, place.cast("int")).drop("_at", "_part", "_before")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than cores.
 

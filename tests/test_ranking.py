@@ -129,6 +129,14 @@ def test_cost_sweep_bounds(pipe):
             assert r.cost == pytest.approx(0.0, abs=1e-9)
 
 
+def test_cost_does_not_depend_on_where_a_group_is_fitted(spark):
+    rng = np.random.default_rng(7)
+    rows = [("c", "k", [float(v) for v in rng.integers(0, 6, 2)]) for _ in range(60)]
+    df = spark.createDataFrame(rows, "city string, category string, weighted array<double>")
+    one, many = ({r.k: r.cost for r in ranking.kmeans_cost_sweep(df, [6, 8], limit).collect()} for limit in (100, 0))
+    assert one == pytest.approx(many) and len(one) == 2
+
+
 def test_cluster_counts(pipe):
     out = ranking.choose_cluster_counts(pipe.weighted, pipe.scores, pipe.area_totals).collect()
     for r in out:
