@@ -11,7 +11,7 @@ from placerank.llm import contamination
 from placerank.llm.boilerplate import remove_boilerplate
 from placerank.llm.byte_repeats import remove_known_bytes
 from placerank.llm.contamination import mark_test_passages
-from placerank.llm.licenses import scan_licenses
+from placerank.llm.licenses import license_texts, scan_licenses
 from placerank.llm.mixing import mix_sources
 from placerank.llm.quality import judge_quality
 from placerank.llm.simhash import index_positions, simhash_groups
@@ -177,6 +177,22 @@ def test_license_notices(spark, nothing):
     assert scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_inside_lines_and_over_lines(spark):
+    texts = license_texts()
+    mit = texts["MIT"][0]
+    rows = [(1, "Copyright 2024 Example Inc. All rights reserved."), (2, "x\n\n" + mit + "\nend of it"), (3, "All\nrights\n\nreserved"),
+            (4, "All rights reserved. Released under the MIT License. All rights reserved. " + "and so on " * 60),
+            (5, "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software and associated documentation files (the"),
+            (6, "\n".join(texts["GPL-3.0"][0].split())), (7, "all rights all rights all rights"), (7, "All rights reserved"), (None, "All rights reserved")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by = {i: sorted((r.line, r.last_line, r.license) for r in got if r.doc_id == i) for i in [None, *range(1, 8)]}
+    own = "All rights reserved"
+    assert by[1] == by[7] == by[None] == [(0, 0, own)] and by[3] == [(0, 3, own)] and by[5] == [(0, 1, "MIT")]
+    assert by[2] == [(2, 1 + len(mit.splitlines()), "MIT")] and by[4] == [(0, 0, own), (0, 0, own), (0, 0, "MIT")]
+    assert by[6] == [(0, len(texts["GPL-3.0"][0].split()) - 1, "GPL-3.0")]
+    assert all(r.score == 1 for r in got if r.doc_id != 5)
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     # Mild stand-ins for abusive words, made up for the test.
     rng = random.Random(1)
