@@ -45,7 +45,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return cut.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", covered["sum"].alias("n_repeat_words"))
 
 
-def judge_quality(docs: DataFrame, fence: float = 6.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, fence: float = 6.0, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 100) -> DataFrame:
     """Tell which documents to keep, by fixed base rules and cut-offs learnt from the corpus.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored.  A text fails
@@ -56,7 +56,10 @@ def judge_quality(docs: DataFrame, fence: float = 6.0, min_words: int = 50, max_
     repeated words and lines.  Mergeable quantile sketches per language and source (null
     counts as a value) give each measure's quartiles, and a text is kept if no measure lies
     above the upper one by more than ``fence`` times their distance, or the least room in
-    ``ROOM``.  Thresholds follow a group's own texts, and texts like the others stay.
+    ``ROOM``.  Thresholds follow a group's own texts, and texts like the others stay.  A
+    group of fewer than ``min_group`` texts, or with over a quarter of them beyond the
+    language's limit, takes that limit, and a language likewise the whole corpus's.  Word
+    length differs by script, so each language keeps its own limit for it.
 
     Returns one row per input row: doc_id, the counts, base_failed and kept.
     """
@@ -65,12 +68,28 @@ def judge_quality(docs: DataFrame, fence: float = 6.0, min_words: int = 50, max_
     measured = counts.withColumn("base_failed", few | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))).withColumns({
         "word_length": F.try_divide("word_chars", "n_words"), "symbol_share": F.try_divide("n_symbols", "word_chars"),
         "repeat_share": F.try_divide("n_repeat_words", "n_words"), "dup_line_share": F.try_divide("n_dup_lines", "n_words") * 10})
-    limits = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(m) for m in MEASURES))
-    limits = limits.select("lang", "source", *(
-        (F.col(m)[1] + F.greatest(fence * (F.col(m)[1] - F.col(m)[0]), F.lit(ROOM[m]))).alias(f"{m}_limit") for m in MEASURES))
+    limits = learnt_limits(measured.where(~F.col("base_failed")), fence, min_group)
     joined = measured.alias("d").join(limits.alias("l"), F.expr("d.lang <=> l.lang AND d.source <=> l.source"), "left")
     inside = ~F.col("base_failed")
     for m in MEASURES:
         inside = inside & (F.coalesce(F.col(m), F.lit(0.0)) <= F.coalesce(F.col(f"{m}_limit"), F.lit(float("inf"))))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", inside.alias("kept"))
+
+
+def learnt_limits(texts: DataFrame, fence: float, min_group: int) -> DataFrame:
+    """(lang, source, <measure>_limit): the highest value that each group of texts allows."""
+    found = saved(texts.rollup("lang", "source").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"),
+        *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(m) for m in MEASURES)))
+    found = found.select("lang", "source", "level", "n", *(F.col(m)[1].alias(m) for m in MEASURES), *(
+        (F.col(m)[1] + F.greatest(fence * (F.col(m)[1] - F.col(m)[0]), F.lit(ROOM[m]))).alias(f"{m}_limit") for m in MEASURES))
+
+    def narrowed(measure: str, wider: Column) -> Column:
+        own = F.col(f"{measure}_limit")
+        return F.when((F.col("n") < min_group) | (F.col(measure) > wider), wider).otherwise(own)
+
+    corpus = found.where("level = 3").first()
+    languages = found.where("level = 1").select(F.col("lang").alias("own_lang"), *(
+        (F.col(f"{m}_limit") if m == "word_length" or not corpus else narrowed(m, F.lit(corpus[f"{m}_limit"]))).alias(f"{m}_wider") for m in MEASURES))
+    return found.where("level = 0").join(languages, F.expr("lang <=> own_lang")).select(
+        "lang", "source", *(narrowed(m, F.col(f"{m}_wider")).alias(f"{m}_limit") for m in MEASURES))

@@ -137,6 +137,17 @@ def test_quality_counts_and_verdicts(docs, texts, nothing):
     assert judge_quality(nothing).count() == 0
 
 
+def test_quality_limits_of_small_and_bad_groups(spark):
+    # Symbols between the words stand in for broken text, made up for the test.
+    rng = random.Random(2)
+    text = lambda bad: " ".join("".join(rng.choices("abcdefgh", k=5)) + ("#$%" if bad else "") for _ in range(80))
+    rows = [(i, i % 10 == 9, "big") for i in range(600)]
+    rows += [(1000 + i, i % 3 == 0, f"small{i // 3}") for i in range(60)] + [(2000 + i, i % 2 == 0, "half bad") for i in range(200)]
+    rows = [(i, text(bad), "en" if i % 1000 else None, source, bad) for i, bad, source in rows]
+    got = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, bad boolean")).collect()}
+    assert got == {i: not bad for i, _, _, _, bad in rows}
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = [(i, "w " * (i % 90 + 1), "en", [None, "a", "b", "c"][min(3, i % 7)], 0, "", 0, 0) for i in range(3000)]
     df = spark.createDataFrame(rows, SCHEMA)
