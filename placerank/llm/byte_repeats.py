@@ -15,10 +15,15 @@
 
 Of equal surroundings in a shard only those in its smallest doc_id are sent, so
 thousands of copies cost each shard one entry.
+
+An anchor that most shards hold several times can have millions of different
+surroundings.  Its strings are told apart by their own hash instead, so they
+spread over all tasks, and each shard sends a string for its smallest doc_id only.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from tempfile import TemporaryDirectory
 
@@ -28,13 +33,15 @@ from pyspark.sql import DataFrame
 
 from placerank.llm import packed
 from placerank.llm.rolling import BYTE_VALUES, U64, covered, mix, pieces, runs, text_bytes, whole_windows, window_hashes
-from placerank.llm.shards import part_bits, shard_documents
+from placerank.llm.shards import SHARD_BYTES, part_bits, shard_documents
 from placerank.llm.substrings import shared_with
 
 ANCHOR = 24
 ANCHOR_BITS = 44
 #: Rows that a round reads and writes at once.
 BLOCK_ROWS = 1 << 20
+#: Least finds, two a shard at most, that make an anchor common.
+COMMON = 200
 NO_ID = np.iinfo(np.int64).min
 SENT = "part int, shard int, settled boolean, payload binary"
 
@@ -55,6 +62,7 @@ def remove_known_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
     texts, size = shard_documents(docs)
     lead = width - ANCHOR
     anchor_parts, part_count = part_bits(size / 14), max(1, size >> 21)
+    common = max(COMMON, 1.5 * math.ceil(size / SHARD_BYTES))
 
     def list_anchors(shard: pa.Table) -> pa.Table:
         found = []
@@ -67,8 +75,14 @@ def remove_known_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
             found.append(keys[np.concatenate([[True], (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])])] if len(keys) else keys)
         return packed.split(packed.at_most_twice(packed.joined(found)), shard["shard"][0].as_py(), ANCHOR_BITS, anchor_parts)
 
+    def share_anchors(part: pa.Table) -> pa.Table:
+        """Repeated anchors for each shard, and common ones once more with a negative part."""
+        often = shared_with(part, lambda keys: packed.repeated(keys, common))
+        return pa.concat_tables([shared_with(part, packed.repeated), often.set_column(0, "part", pa.array(-1 - often["part"].to_numpy(), pa.int32()))])
+
     def send_surroundings(shard: pa.Table, shared: pa.Table) -> pa.Table:
-        known = np.sort(packed.joined(packed.lists_of(shared)))
+        often = shared["part"].to_numpy() < 0
+        known, crowded = (np.sort(packed.joined(packed.lists_of(shared.filter(pa.array(own))))) for own in (~often, often))
         found = []
         for piece in pieces(shard) if len(known) else ():
             data, bounds = text_bytes(piece.column("text"))
@@ -85,30 +99,47 @@ def remove_known_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
             return sent([])
         keys, ids, at, left, right, text = map(np.concatenate, zip(*found))
         same = row_hashes(text, left, right)
-        order = np.lexsort((ids, same))
-        heads = np.concatenate([[True], same[order][1:] != same[order][:-1]]) if len(order) else np.zeros(0, bool)
-        smallest = np.empty_like(ids)
-        smallest[order] = ids[order][heads][np.cumsum(heads) - 1]
-        first = ids == smallest
+        first = ids == smallest_ids(same, ids)
         number, parts, out = shard["shard"][0].as_py(), (keys % U64(part_count)).astype(np.int64), []
+        spans = [(ids[~first], (at - left)[~first], (at + right)[~first])]
+        apart = first & packed.contains(crowded, keys >> U64(64 - ANCHOR_BITS))
+        if apart.any():
+            strings, owners, start = strings_around(text[apart], ids[apart], at[apart], left[apart], right[apart], lead, width)
+            kept = owners == smallest_ids(strings, owners)
+            spans.append((owners[~kept], start[~kept], start[~kept] + width))
+            strings, owners, start = strings[kept], owners[kept], start[kept]
+            places = (strings % U64(part_count)).astype(np.int64)
+            order = np.lexsort((strings, places))
+            for own in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
+                out.append((int(places[own[0]]), number, False, frame(string=strings[own], id=owners[own], start=start[own])))
+            first &= ~apart
         order = np.flatnonzero(first)[np.lexsort((same[first], parts[first]))]
         for own in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
             if len(own):
                 out.append((int(parts[own[0]]), number, False, frame(
                     id=ids[own], at=at[own], left=left[own].astype(np.int16), right=right[own].astype(np.int16),
                     text=pa.FixedSizeBinaryArray.from_buffers(pa.binary(lead + width), len(own), [None, pa.py_buffer(np.ascontiguousarray(text[own]))]))))
-        spans = merged(ids[~first], (at - left)[~first], (at + right)[~first])
+        spans = merged(*map(np.concatenate, zip(*spans)))
         if len(spans[0]):
             out.append((number % part_count, number, True, frame(id=spans[0], start=spans[1], end=spans[2])))
         return sent(out)
 
     def sort_collection(part: pa.Table) -> pa.Table:
-        out, tables = [], []
+        out, tables, strings = [], [], []
         for number, shard, settled, payload in zip(*(part[c].to_pylist() for c in ("part", "shard", "settled", "payload"))):
             if settled:
                 out.append((number, shard, True, payload))
             else:
-                tables.append((shard, unframe(payload)))
+                own = unframe(payload)
+                (strings if "string" in own.column_names else tables).append((shard, own))
+        if strings:
+            shards = np.concatenate([np.full(t.num_rows, s) for s, t in strings])
+            keys, ids, start = (np.concatenate([t[c].to_numpy() for _, t in strings]) for c in ("string", "id", "start"))
+            later = ids > smallest_ids(keys, ids)
+            for shard in np.unique(shards[later]):
+                own = later & (shards == shard)
+                spans = merged(ids[own], start[own], start[own] + width)
+                out.append((0, int(shard), True, frame(id=spans[0], start=spans[1], end=spans[2])))
         if not tables:
             return sent(out)
         shards = np.concatenate([np.full(t.num_rows, s) for s, t in tables])
@@ -150,8 +181,7 @@ def remove_known_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
             **{c: pa.array([], pa.int64()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")}, "data": pa.array([], pa.binary())})
 
     grouped = texts.groupBy("shard")
-    shared = grouped.applyInArrow(list_anchors, packed.FIELDS).groupBy("part").applyInArrow(
-        lambda part: shared_with(part, packed.repeated), packed.FIELDS)
+    shared = grouped.applyInArrow(list_anchors, packed.FIELDS).groupBy("part").applyInArrow(share_anchors, packed.FIELDS)
     around = grouped.cogroup(shared.groupBy("shard")).applyInArrow(send_surroundings, SENT)
     spans = around.groupBy("part").applyInArrow(sort_collection, SENT)
     return grouped.cogroup(spans.groupBy("shard")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, data binary")
@@ -180,6 +210,23 @@ def anchors(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarra
     return keys[chosen], chosen
 
 
+def smallest_ids(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row the smallest id among rows of equal key."""
+    order = np.lexsort((ids, keys))
+    heads = np.concatenate([[True], keys[order][1:] != keys[order][:-1]]) if len(order) else np.zeros(0, bool)
+    smallest = np.empty_like(ids)
+    smallest[order] = ids[order][heads][np.cumsum(heads) - 1]
+    return smallest
+
+
+def strings_around(text, ids, at, left, right, lead, width):
+    """Hash, document and start of every ``width``-byte string that holds the anchor of its row."""
+    starts = np.arange(lead + 1)
+    row, start = np.nonzero((starts >= lead - left[:, None]) & (starts + width <= lead + right[:, None]))
+    hashes = window_hashes(BYTE_VALUES[text.ravel()], width)
+    return hashes[row * text.shape[1] + start], ids[row], at[row] + start - lead
+
+
 def known_spans(text, ids, left, right, lead, width):
     """Bytes, counted from the anchor, that a smaller id holds: (row, start) and end of each run.
 

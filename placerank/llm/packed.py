@@ -57,7 +57,7 @@ def contains(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
 
-def repeated(keys: np.ndarray) -> np.ndarray:
-    """The distinct keys that occur more than once."""
+def repeated(keys: np.ndarray, least: float = 2) -> np.ndarray:
+    """The distinct keys that occur ``least`` times or more."""
     found, counts = np.unique(keys, return_counts=True)
-    return found[counts > 1]
+    return found[counts >= least]

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from placerank.llm import contamination
+from placerank.llm import byte_repeats, contamination, shards
 from placerank.llm.boilerplate import remove_boilerplate
 from placerank.llm.byte_repeats import remove_known_bytes
 from placerank.llm.contamination import mark_test_passages
@@ -68,7 +68,9 @@ def test_repeated_passages(docs, texts, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
-def test_known_bytes(docs, texts, nothing):
+@pytest.mark.parametrize("common", [byte_repeats.COMMON, 2])
+def test_known_bytes(docs, texts, nothing, monkeypatch, common):
+    monkeypatch.setattr(byte_repeats, "COMMON", common)
     width, owner = 50, {}
     for i in sorted(texts):
         for k in range(len(texts[i]) - width + 1):
@@ -81,6 +83,24 @@ def test_known_bytes(docs, texts, nothing):
     assert remove_known_bytes(nothing).count() == 0
 
 
+def test_common_phrase_is_spread(spark, monkeypatch):
+    whole = byte_repeats.known_spans
+
+    def small_only(text, ids, left, right, lead, width):
+        assert max(Counter(bytes(row[lead : lead + byte_repeats.ANCHOR]) for row in text).values()) < 400
+        return whole(text, ids, left, right, lead, width)
+
+    monkeypatch.setattr(byte_repeats, "known_spans", small_only)
+    monkeypatch.setattr(byte_repeats, "SHARD_BYTES", 1 << 10)
+    monkeypatch.setattr(shards, "SHARD_BYTES", 1 << 10)
+    rng = random.Random(3)
+    noise = lambda: "".join(rng.choices("abcdefgh", k=40))
+    phrase = "This one phrase stands in every text, between other words."
+    rows = [(i, noise() + phrase + noise()) for i in range(1500)]
+    got = remove_known_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 1500 and all((r.n_removed >= len(phrase)) == (r.doc_id > 0) for r in got)
+
+
 def test_simhash_groups(docs, texts, nothing):
     prints = {}
     for i, t in texts.items():
