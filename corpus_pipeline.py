@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placerank.llm.boilerplate import remove_boilerplate
 from placerank.llm.contamination import mark_test_passages
 from placerank.llm.jobs import SOURCE_WEIGHTS
-from placerank.llm.mixing import mix_sources
+from placerank.llm.mixing import mixed_documents
 from placerank.llm.quality import judge_quality
 from placerank.llm.simhash import simhash_groups
 from placerank.session import checkpoint_root
@@ -50,8 +50,7 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that enter the mix, each with the number of its copies and of words taken."""
-    chosen = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(chosen, "doc_id")
+    return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 STAGES = [

@@ -40,8 +40,31 @@ def mix_sources(docs: DataFrame, weights: DataFrame | list[float], share: float
     Returns one row per input row: doc_id, source, size, source_size, target (of its
     source), copies and taken (words, repeats counted).
     """
-    slice_ = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES)).cast("int")
-    sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), slice_.alias("slice")))
+    sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), slice_of(seed).alias("slice")))
+    return sized.alias("d").join(slice_copies(sized, weights, share, epochs).alias("c"), F.expr("d.source <=> c.source AND d.slice = c.slice")).select(
+        "doc_id", "d.source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame | list[float], share: float = 1.5, epochs: float = 2.0, seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` that enter the mix of ``mix_sources``, with all their columns.
+
+    Adds copies and taken, which replace columns of these names.  Every row counts by
+    itself, also with a null doc_id or one that other rows have; rows of one source and
+    doc_id get equally many copies.
+    """
+    sized = saved(docs.select("source", count_words(F.col("text")).alias("size"), slice_of(seed).alias("slice")))
+    chosen = slice_copies(sized, weights, share, epochs).where("copies > 0")
+    own = docs.drop("copies", "taken").select(F.struct("*").alias("doc"), slice_of(seed).alias("slice"))
+    return own.alias("d").join(chosen.alias("c"), F.expr("d.doc.source <=> c.source AND d.slice = c.slice")).select(
+        "doc.*", "copies", (count_words(F.col("doc.text")) * F.col("copies")).alias("taken"))
+
+
+def slice_of(seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES)).cast("int")
+
+
+def slice_copies(sized: DataFrame, weights: DataFrame | list[float], share: float, epochs: float) -> DataFrame:
+    """(source, slice, source_size, target, copies) from the source, slice and size of every document."""
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     if isinstance(weights, list):
@@ -57,9 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | list[float], share: float
         "d.source", "slice", "slice_size", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
     middle = F.sum("slice_size").over(along) - F.col("slice_size") / 2
     copies = F.col("whole") + (middle < F.col("part") * F.col("source_size")).cast("int")
-    chosen = measured.select("source", "slice", "source_size", "target", copies.alias("copies"))
-    return sized.alias("d").join(chosen.alias("c"), F.expr("d.source <=> c.source AND d.slice = c.slice")).select(
-        "doc_id", "d.source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return measured.select("source", "slice", "source_size", "target", copies.alias("copies"))
 
 
 def share_out(sources: DataFrame, share: float, epochs: float) -> DataFrame:

@@ -34,3 +34,12 @@ def test_pipeline_stages_take_effect(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir)
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= {r.doc_id for r in docs.select("doc_id").collect()}
     assert mixed.where("copies < 1 OR copies > 2").count() == 0
+
+
+def test_mix_keeps_each_row_once(spark, tmp_path):
+    rows = [(None if i < 5 else i // 3, f"text {i}", "web", i, "own", 9) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, number int, copies string, taken int")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(str(tmp_path / "mix"))
+    got = spark.read.parquet(str(tmp_path / "mix")).collect()
+    assert sorted(r.number for r in got) == list(range(60))
+    assert all(r.copies in (1, 2) and r.taken == 2 * r.copies for r in got)
