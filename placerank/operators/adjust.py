@@ -37,7 +37,7 @@ def levels_by(importance: DataFrame, scores: DataFrame, keys: list[str]) -> Data
 def brand_rank(importance: DataFrame, scores: DataFrame) -> DataFrame:
     """Levels of all brands with their position: highest mean first, then most places, then by name."""
     order = [F.desc("mean_rank"), F.desc("poi_count"), F.asc("brand")]
-    return numbered(levels_by(importance, scores, ["brand"]), order, "position")
+    return numbered(levels_by(importance, scores, ["brand"]), order, "position").withColumn("position", F.col("position").cast("int"))
 
 
 def brand_city_levels(importance: DataFrame, scores: DataFrame, brands: DataFrame) -> DataFrame:

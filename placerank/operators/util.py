@@ -20,7 +20,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Add each row's position, from 1, in a total order of all rows.
+    """Add each row's position (long, from 1) in a total order of all rows.
 
     The sort is spread over partitions; a row's position is its place in its
     partition after the rows of the partitions before.
@@ -31,7 +31,7 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("rows")).select(
         "_part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"))
     place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
-    return ordered.join(F.broadcast(parts), "_part").withColumn(name, place.cast("int")).drop("_at", "_part", "_before")
+    return ordered.join(F.broadcast(parts), "_part").withColumn(name, place).drop("_at", "_part", "_before")
 
 
 def spread(df: DataFrame) -> DataFrame:
