@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.llm.boilerplate import remove_boilerplate
+from placerank.llm.byte_pairs import decode_ids, encode_texts
 from placerank.llm.byte_repeats import remove_known_bytes
 from placerank.llm.contamination import mark_test_passages
 from placerank.llm.licenses import scan_licenses
@@ -78,3 +79,11 @@ def test_passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the bytes that they decode to, as digests."""
+    decoded = decode_ids(encode_texts(table(spark, data_dir, "documents")))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
