@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from operator import itemgetter
 from typing import NamedTuple
@@ -28,6 +28,8 @@ NONE, PAD = np.iinfo(np.int32).max, -1
 WIDEST = 256
 #: Words that a task works on at once, and words whose ids it remembers.
 WORDS, REMEMBERED = 1 << 18, 1 << 20
+#: Characters of a text whose words are listed at once; those of a longer one are read step by step.
+LISTED = 1 << 22
 
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
@@ -175,8 +177,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit numbers."""
-        pieces = ((row, words) for row, text in enumerate(texts) for words in batched(map(itemgetter(0), self.split.finditer(text or "")), WORDS))
-        waiting: list[tuple[int, tuple[str, ...]]] = []
+        waiting: list[tuple[int, Sequence[str]]] = []
         rows: dict[int, list[bytes]] = {}
 
         def settle() -> None:
@@ -189,12 +190,15 @@ class Encoder:
             waiting.clear()
 
         count = 0
-        for row, words in pieces:
-            waiting.append((row, words))
-            count += len(words)
-            if count >= WORDS:
-                settle()
-                count = 0
+        for row, text in enumerate(texts):
+            text = text or ""
+            lists = [self.split.findall(text)] if len(text) <= LISTED else batched(map(itemgetter(0), self.split.finditer(text)), WORDS)
+            for words in lists:
+                waiting.append((row, words))
+                count += len(words)
+                if count >= WORDS:
+                    settle()
+                    count = 0
         settle()
         return (b"".join(rows.get(row, [])) for row in range(len(texts)))
 

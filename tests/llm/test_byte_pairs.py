@@ -56,6 +56,7 @@ def test_long_words_merge_as_short_ones(ranks, library, monkeypatch):
     rng = random.Random(3)
     words = ["".join(rng.choices(letters, k=rng.randint(2, 250))) for letters in ["ab", "aab", "the", "etaoinshrdlu", "日本"] for _ in range(60)]
     monkeypatch.setattr(byte_pairs, "WIDEST", 1)
+    monkeypatch.setattr(byte_pairs, "LISTED", 100)
     encoder = Encoder(ranks, pair_table(ranks), SPLIT)
     for word, packed in zip(words, encoder.encode(words)):
         assert np.frombuffer(packed, np.int32).tolist() == library.encode_ordinary(word)
