@@ -27,7 +27,9 @@ NONE, PAD = np.iinfo(np.int32).max, -1
 #: Bytes of the longest row in a matrix; the time of a round grows with its width.
 WIDEST = 256
 #: Words that a task works on at once, and words whose ids it remembers.
-WORDS, REMEMBERED = 1 << 18, 1 << 20
+WORDS, REMEMBERED = 1 << 17, 1 << 19
+#: Texts of which a task holds the words or ids at once.
+ROWS = 1000
 #: Characters of a text whose words are listed at once; those of a longer one are read step by step.
 LISTED = 1 << 22
 
@@ -203,6 +205,10 @@ class Encoder:
         return (b"".join(rows.get(row, [])) for row in range(len(texts)))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str | None = None, split: str = SPLIT) -> DataFrame:
     """The token ids of every text, as the tiktoken library gives them without special tokens.
 
@@ -218,7 +224,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, split: str = SP
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks, PairTable(*pairs), split)
-        for batch in batches:
+        for batch in slices(batches):
             packed = list(encoder.encode(batch.column("text").to_pylist()))
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
             ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
@@ -241,7 +247,7 @@ def decode_ids(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for token, rank in ranks.items():
             by_id[rank] = token
         spelled = pa.array(by_id, pa.large_binary())
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column("ids")
             parts = spelled.take(ids.flatten())
             if parts.null_count:
