@@ -22,10 +22,12 @@ from placerank.sources.tables import read_table
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, materialize_shared: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize_shared: bool = True, reviews: bool = True):
+        """``reviews`` tells whether places carry what is read from their reviews; features and all after them need it."""
         self.spark = spark
         self.data_dir = data_dir
         self._share = materialize_shared
+        self._reviews = reviews
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -36,7 +38,7 @@ class Pipeline:
     # -- ingestion ---------------------------------------------------------
     @cached_property
     def places(self) -> DataFrame:
-        return self._shared(place_feed.ingest_places(self.table("place_xml")))
+        return self._shared(place_feed.ingest_places(self.table("place_xml"), self._reviews))
 
     @cached_property
     def areas(self) -> DataFrame:

@@ -76,7 +76,7 @@ def duplicate_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_for_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each input table that a ranking run uses, and why it leaves out the others."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, reviews=False)
     used = ["place_xml", "area_xml", "place_edges", "gps_traffic", "search_hits", "rank_overrides"]
     return accounting.account_for_inputs(p.places, p.links, {name: p.table(name) for name in used})
 
@@ -97,36 +97,36 @@ def provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places per chain brand, with their sorted ids."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return (places.where(F.col("brand").isNotNull()).groupBy("brand")
             .agg(F.count(F.lit(1)).alias("place_count"), F.sort_array(F.collect_list("poi_id")).alias("poi_ids")))
 
 
 def city_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places per exact city value."""
-    return feat.city_sizes(place_feed.ingest_places(read_table(spark, data_dir, "place_xml")))
+    return feat.city_sizes(place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False))
 
 
 # -- hierarchy -----------------------------------------------------------------
 
 def resolved_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent-child links by GUID, keeping only unambiguous ones."""
-    return Pipeline(spark, data_dir, False).links
+    return Pipeline(spark, data_dir, False, reviews=False).links
 
 
 def structure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Children by kind per parent; written to ``structure``."""
-    return _write(Pipeline(spark, data_dir, False).structure, output_path(spark, "structure", out_dir))
+    return _write(Pipeline(spark, data_dir, False, reviews=False).structure, output_path(spark, "structure", out_dir))
 
 
 def children_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box of each parent's children that have a point."""
-    return Pipeline(spark, data_dir, False).child_boxes
+    return Pipeline(spark, data_dir, False, reviews=False).child_boxes
 
 
 def family_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground metres between each linked parent and child that both have points."""
-    p = Pipeline(spark, data_dir, False)
+    p = Pipeline(spark, data_dir, False, reviews=False)
     pts = neighbors.with_lonlat(p.places).select("poi_id", "lon", "lat")
     c = pts.select(F.col("poi_id").alias("child_id"), F.col("lon").alias("c_lon"), F.col("lat").alias("c_lat"))
     par = pts.select(F.col("poi_id").alias("parent_id"), F.col("lon").alias("p_lon"), F.col("lat").alias("p_lat"))
@@ -140,36 +140,36 @@ def family_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_pairs(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
     """Same-city pairs of places within ``radius_m`` ground metres."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return neighbors.neighbor_pairs(places, radius_m)
 
 
 def neighbor_counts(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
     """Per place, the other places of its city within ``radius_m`` ground metres."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return neighbors.neighbor_counts(places, radius_m)
 
 
 def mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours within 5 km whose name or alias mentions a place."""
-    return Pipeline(spark, data_dir, False).mention_pairs
+    return Pipeline(spark, data_dir, False, reviews=False).mention_pairs
 
 
 def mention_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mentioning neighbours per place; written to ``mentions``."""
-    return _write(Pipeline(spark, data_dir, False).mentions, output_path(spark, "mentions", out_dir))
+    return _write(Pipeline(spark, data_dir, False, reviews=False).mentions, output_path(spark, "mentions", out_dir))
 
 
 def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longitude and latitude in degrees of every located place."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     pts = neighbors.with_lonlat(places)
     return pts.select("poi_id", F.degrees("lon").alias("lon"), F.degrees("lat").alias("lat"))
 
 
 def radius_bounds(spark: SparkSession, data_dir: str, radius_m: float = 5000.0) -> DataFrame:
     """Longitude-latitude box holding every point within ``radius_m`` of each place."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     pts = neighbors.with_lonlat(places)
     r = radius_m / geo.EARTH_RADIUS_M
     d = F.asin(F.least(F.lit(1.0), F.lit(math.sin(r)) / F.cos("lat")))
@@ -188,12 +188,12 @@ def gps_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Square footprint of each located place from its category radius."""
-    return Pipeline(spark, data_dir, False).squares
+    return Pipeline(spark, data_dir, False, reviews=False).squares
 
 
 def cover_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-unit cells each category square touches."""
-    return spatial.cover_cells(Pipeline(spark, data_dir, False).squares, spatial.POI_CELL)
+    return spatial.cover_cells(Pipeline(spark, data_dir, False, reviews=False).squares, spatial.POI_CELL)
 
 
 def rasterize_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,23 +208,23 @@ def area_place_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """One footprint per place as cells: polygon, else children's box, else square."""
-    return Pipeline(spark, data_dir, False).footprints
+    return Pipeline(spark, data_dir, False, reviews=False).footprints
 
 
 def gps_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Traffic inside each place's footprint; written to ``popularity``."""
-    return _write(Pipeline(spark, data_dir).popularity, output_path(spark, "popularity", out_dir))
+    return _write(Pipeline(spark, data_dir, reviews=False).popularity, output_path(spark, "popularity", out_dir))
 
 
 def footprint_kind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places of each city have a polygon, a children's box or a square as footprint."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, reviews=False)
     return spatial.footprint_kind_summary(p.footprints, p.places)
 
 
 def traffic_without_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with GPS traffic outside every footprint, each with the nearest known place."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, reviews=False)
     return nearest.unmapped_traffic(p.gps_cells, p.footprints, p.places, spatial.POI_CELL)
 
 
@@ -263,7 +263,7 @@ def parse_category_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best tag score of each place against its rule's tag table."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return scoring.tag_scores(places, read_table(spark, data_dir, "score_rules"))
 
 
@@ -601,13 +601,13 @@ def export_by_city_category(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Romanized keys of the city and category names."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return names.city_keys(places, read_table(spark, data_dir, "char_readings"))
 
 
 def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place names in simplified script, half width and ASCII brackets."""
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     return names.normalize_place_names(places, read_table(spark, data_dir, "script_pairs"))
 
 
@@ -627,7 +627,7 @@ def search_hits_from_log(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``renewed/search_hits.parquet``, which can stand in for the search click table,
     and ``unmatched_searches``, the queries that name no place with their counts.
     """
-    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"))
+    places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml"), reviews=False)
     keys = materialize(search.search_keys(places, *names.script_mapping(read_table(spark, data_dir, "script_pairs"))))
     counts = materialize(search.search_counts(read_table(spark, data_dir, "search_log")))
     hits = materialize(search.hits_by_name(keys, counts))

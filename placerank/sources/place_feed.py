@@ -1,10 +1,10 @@
 """Parse place and area feed lines (one XML document per line).
 
-Each line is parsed once by ``from_xml`` in PERMISSIVE mode: a line that is not
-well-formed XML lands in the corrupt-record column and is quarantined instead of
-failing the job.  The nested review document (``DEEP``, CDATA text that may sit
-inside ``EXT``) is located with XPath only on well-formed lines and parsed by a
-second ``from_xml``.  Everything stays in JVM expressions.
+Each line is parsed once by ``from_xml`` in PERMISSIVE mode, inside an outer element,
+so that text or a second document after the root shows up as well.  A line that is
+not one well-formed document is quarantined instead of failing the job.  The nested
+review document (``DEEP``, CDATA text that may sit inside ``EXT``) is parsed by a
+second ``from_xml``, for jobs that need it.  Everything stays in JVM expressions.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ AREA_ELEMENTS = ["SRC_NAME", "SRC_CITY", "DATAID", "SRC_TYPE", "KEYWORDS", "TAG"
 FEED_ORDER = ["base", "transit", "own"]
 
 
-def _element_schema(names) -> T.StructType:
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+ROOT = "POI"
+#: The element that a line is parsed in; no line may close it.
+OUTER = "place_feed_line"
 
 
 def feed_rank(feed: Column) -> Column:
@@ -57,10 +57,31 @@ def _double_or_null(text: Column) -> Column:
     return F.when(F.trim(text) != "", text.try_cast("double"))
 
 
+def _s(name):
+    return T.StructField(name, T.StringType())
+
+
 def parse_lines(lines: DataFrame, elements=PLACE_ELEMENTS) -> DataFrame:
-    """Add ``doc`` (parsed elements) and ``well_formed`` to a table of XML lines."""
-    doc = F.from_xml(F.col("line"), _element_schema(elements), XML_OPTIONS)
-    return spread(lines).withColumn("doc", doc).withColumn("well_formed", F.col(f"doc.{CORRUPT}").isNull())
+    """Add ``doc`` (parsed elements) and ``well_formed`` to a table of XML lines.
+
+    A line is well-formed if it holds exactly one XML document.  Documents that declare
+    entities of their own are not supported and count as malformed.
+    """
+    fields = T.StructType([_s(n) for n in elements] + [_s("DEEP"), T.StructField("EXT", T.StructType([_s("DEEP")]))])
+    # Text beside the root lands in _VALUE, and elements of other names in xs_any.
+    schema = T.StructType([T.StructField(ROOT, T.ArrayType(fields)), _s("_VALUE"), T.StructField("xs_any", T.ArrayType(T.StringType())), _s(CORRUPT)])
+    body = F.regexp_replace("line", r"^(<\?xml\s[^>]*\?>)?(\s*<!DOCTYPE[^>\[]*>)?", "")
+    whole = F.from_xml(F.concat(F.lit(f"<{OUTER}>"), body, F.lit(f"</{OUTER}>")), schema, XML_OPTIONS)
+    # A filter on what explode returns stays above it, so that each line is parsed once and by all cores.
+    parsed = spread(lines).select("*", F.explode(F.array(whole)).alias("_whole"))
+    w = F.col("_whole")
+    roots = F.coalesce(F.size(w[ROOT]), F.lit(0)) + F.coalesce(F.size(w["xs_any"]), F.lit(0))
+    # The parser accepts two characters that XML forbids, and blank text of any kind beside the root.
+    ends = F.rtrim(F.translate("line", "\t\r\n", "   "))
+    allowed = ends.endswith(">") & ~ends.endswith("]]>") & ~F.ltrim("line").startswith("<![") & ~F.col("line").rlike("[\ufffe\uffff]")
+    one = w[CORRUPT].isNull() & w["_VALUE"].isNull() & (roots == 1) & allowed & ~F.contains("line", F.lit(f"</{OUTER}"))
+    doc = F.when(F.size(w[ROOT]) == 1, w[ROOT][0]).otherwise(F.from_xml(body, fields, XML_OPTIONS))
+    return parsed.withColumns({"well_formed": F.coalesce(one, F.lit(False)), "doc": doc}).drop("_whole")
 
 
 def malformed_lines(place_xml: DataFrame) -> DataFrame:
@@ -86,22 +107,18 @@ def place_fields(parsed: DataFrame) -> DataFrame:
         keywords.alias("keywords"),
         blank_to_null(d["SRC_ALIAS"]).alias("alias"),
         blank_to_null(d["GUID"]).alias("guid"),
-        "line",
+        "line", "doc",
     )
 
 
 def parse_place_lines(place_xml: DataFrame) -> DataFrame:
     """Every well-formed feed line as typed place fields; repeats are kept."""
-    return place_fields(parse_lines(place_xml)).drop("line")
+    return place_fields(parse_lines(place_xml)).drop("line", "doc")
 
 
 # ---------------------------------------------------------------------------
 # Provider metrics from the nested review document.
 
-def _s(name):
-    return T.StructField(name, T.StringType())
-
-
 _ITEM = T.StructType([
     _s("_source"),
     T.StructField("ReviewList", T.StructType([_s("RecordCount")])),
@@ -152,11 +169,17 @@ def metric_value(items: Column, source: str, path: str) -> Column:
     return F.coalesce(F.substring_index(last, ".", 1).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def review_text() -> Column:
+    """Text of the first ``DEEP`` element at any depth of a well-formed line; null if there is none."""
+    first = F.instr("line", "<DEEP")
+    usual = F.contains("line", F.lit("<DEEP><![CDATA[")) & (F.expr("locate('<DEEP', line, instr(line, '<DEEP') + 1)") == 0)
+    found = F.coalesce(F.col("doc.DEEP"), F.col("doc.EXT.DEEP"))
+    return F.when(first == 0, F.lit(None)).when(usual & found.isNotNull(), found).otherwise(F.xpath_string(F.col("line"), F.lit("(//DEEP)[1]")))
+
+
 def with_provider_metrics(parsed: DataFrame) -> DataFrame:
     """Add the ten provider metric columns to parsed, well-formed lines."""
-    # Rows here are well-formed (``place_fields`` filters first), so XPath,
-    # which raises on malformed XML, is safe to evaluate.
-    deep_text = F.xpath_string(F.col("line"), F.lit("(//DEEP)[1]"))
+    deep_text = review_text()
     wrapped = F.concat(F.lit("<deep>"), deep_text, F.lit("</deep>"))
     deep = F.when(F.length(deep_text) > 0, F.from_xml(wrapped, _DEEP_SCHEMA, XML_OPTIONS))
     items = F.when(deep[CORRUPT].isNull(), deep["additional"]["data"]["items"]["item"])
@@ -188,29 +211,33 @@ def _pick(category: Column, slot: int) -> Column:
     return expr
 
 
+REVIEW_COLUMNS = ["price", "grade", "comment_count"]
 PLACE_COLUMNS = [
     "poi_id", "name", "city", "category", "sub_category", "x", "y", "brand",
-    "keywords", "alias", "guid", "price", "grade", "comment_count",
+    "keywords", "alias", "guid", *REVIEW_COLUMNS,
 ]
 
 
 PRIORITY = ["_rank", "_line"]
 
 
-def place_candidates(place_xml: DataFrame) -> DataFrame:
+def place_candidates(place_xml: DataFrame, reviews: bool = True) -> DataFrame:
     """Every well-formed line as a place row with its keep-priority.
 
     The priority ``(_rank, _line)`` is the feed's position in FEED_ORDER, then
-    the line id; the smallest priority is the row a place keeps.
+    the line id; the smallest priority is the row a place keeps.  Without
+    ``reviews``, price, grade and comment_count are left out and no review is parsed.
     """
-    lines = with_provider_metrics(place_fields(parse_lines(place_xml)))
+    lines = place_fields(parse_lines(place_xml))
     cat = F.col("category")
+    from_reviews = []
+    if reviews:
+        lines = with_provider_metrics(lines)
+        from_reviews = [_pick(cat, slot).alias(name) for slot, name in enumerate(REVIEW_COLUMNS)]
     return lines.select(
         feed_rank(F.col("feed")).alias("_rank"), F.col("line_id").alias("_line"),
         "poi_id", "name", "city", "category", "sub_category", "x", "y",
-        brand_of(F.col("keywords")).alias("brand"), "keywords", "alias", "guid",
-        _pick(cat, 0).alias("price"), _pick(cat, 1).alias("grade"),
-        _pick(cat, 2).alias("comment_count"))
+        brand_of(F.col("keywords")).alias("brand"), "keywords", "alias", "guid", *from_reviews)
 
 
 def best_per_place(candidates: DataFrame) -> DataFrame:
@@ -227,11 +254,12 @@ def best_per_place(candidates: DataFrame) -> DataFrame:
             .select("poi_id", *[F.col("b")[c].alias(c) for c in PRIORITY + rest]))
 
 
-def ingest_places(place_xml: DataFrame) -> DataFrame:
+def ingest_places(place_xml: DataFrame, reviews: bool = True) -> DataFrame:
     """One clean row per place id from the three feeds.
 
     A repeated id keeps the line of the earliest feed, then the smallest
     line_id.  Only compact typed fields are shuffled; the raw line text stays
-    on the scan side.
+    on the scan side.  ``reviews`` is as in ``place_candidates``.
     """
-    return best_per_place(place_candidates(place_xml)).select(*PLACE_COLUMNS)
+    best = best_per_place(place_candidates(place_xml, reviews))
+    return best.select([c for c in PLACE_COLUMNS if c in best.columns])

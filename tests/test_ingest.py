@@ -1,3 +1,5 @@
+from xml.parsers import expat
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,35 @@ def test_handmade_lines(spark):
     assert (other.category, other.sub_category, other.x, other.name) == ("无分隔", None, None, "")
     bad = {r.line_id for r in place_feed.malformed_lines(df).collect()}
     assert bad == {3, 4}
+
+
+def test_lines_that_are_not_one_document_are_quarantined(spark):
+    # Made-up lines; the standard library's parser tells which are well-formed.
+    good = "<POI><SRC_NAME>a</SRC_NAME><DATAID>{}</DATAID></POI>"
+    kinds = ["{}", "{} text", "{}{}", "{}<X/>", "{}</POI>", "{}<", "{}&amp;", "{}&#32;", "{}<![CDATA[ ]]>", "<![CDATA[]]>{}", "text{}", "{}<!-- c -->",
+             "<!-- c -->{}", " {} ", "{}<?pi x?>", '<?xml version="1.0"?>{}', ' <?xml version="1.0"?>{}', "<!DOCTYPE POI>{}", "{}\uffff", "", " ", "text",
+             "<X><DATAID>5</DATAID></X>", "<POI><SRC_NAME a='1' a='2'/></POI>", "<POI><SRC_NAME>\uffff</SRC_NAME></POI>", "<POI><A></POI></A>",
+             "<POI><DATAID>1</DATAID></POI></place_feed_line><place_feed_line>", "<POI><EXT><MORE><DEEP>&lt;a/></DEEP></MORE></EXT></POI>",
+             "<POI><DEEP><![CDATA[<additional>]]></DEEP></POI> text", "{}]]>"]
+    lines = [k.replace("{}", good.format(i)) for i, k in enumerate(kinds)]
+
+    def well_formed(line):
+        try:
+            expat.ParserCreate().Parse(line, True)
+            return True
+        except expat.ExpatError:
+            return False
+
+    df = spark.createDataFrame([(i, "base", line) for i, line in enumerate(lines)] + [(99, "base", None)], "line_id long, feed string, line string")
+    want = {i for i, line in enumerate(lines) if not well_formed(line)} | {99}
+    assert {r.line_id for r in place_feed.malformed_lines(df).collect()} == want
+    assert {r.line_id for r in place_feed.provider_metrics(df).collect()} == set(range(len(lines))) - want
+    assert {r.poi_id for r in place_feed.ingest_places(df).collect()} >= {"1_0", "1_5", "1_11", "1_15"}
+
+
+def test_reviews_are_parsed_only_when_asked_for(spark, data_dir):
+    plan = q.city_sizes(spark, data_dir)._jdf.queryExecution().toString()
+    assert "xpath" not in plan and "hotelcommentnum" not in plan
+    # A filter below the exchange would parse all lines of a small input on one core.
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "from_xml" not in scan
