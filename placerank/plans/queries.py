@@ -32,8 +32,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_keyed(df: DataFrame, path: str, keys: list[str], only_present: bool = False) -> DataFrame:
-    partitioned.write_by_key(df, path, keys, only_present)
+def _write_keyed(df: DataFrame, path: str, keys: list[str], city: str | None = None) -> DataFrame:
+    """Write the table, or with ``city`` replace that city in it, and read it back."""
+    if city is None:
+        partitioned.write_by_key(df, path, keys)
+    else:
+        partitioned.replace_key(df, path, keys, city)
     schema = T.StructType([f for f in df.schema.fields if f.name not in keys]
                           + [df.schema[k] for k in keys])
     return partitioned.read_by_key(df.sparkSession, path, schema, keys).select(*df.columns)
@@ -330,10 +334,15 @@ def order_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("places").alias("places")))
 
 
-def importance_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank 1-5 within city and category; one folder per city and category."""
-    ranks = Pipeline(spark, data_dir).importance
-    return _write_keyed(ranks, output_path(spark, "importance_ranks", out_dir), ["city", "category"])
+def importance_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None, city: str | None = None) -> DataFrame:
+    """Rank 1-5 within city and category; one folder per city and category.
+
+    With ``city``, only that city is ranked and replaced in the table, which is returned whole.
+    """
+    p = Pipeline(spark, data_dir)
+    if city is not None:
+        p.features = p.features.where(F.col("city") == city)
+    return _write_keyed(p.importance, output_path(spark, "importance_ranks", out_dir), ["city", "category"], city)
 
 
 def hot_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -514,7 +523,7 @@ def _replace_city(p: Pipeline, out: str, city: str) -> DataFrame:
     p.brands = p.spark.read.parquet(f"{out}/brand_rank")
 
     def replace(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-        return _write_keyed(df, f"{out}/{name}", keys, only_present=True).where(F.col("city") == city)
+        return _write_keyed(df, f"{out}/{name}", keys, city).where(F.col("city") == city)
 
     p.importance = replace(p.importance, "importance_ranks", ["city", "category"])
     p.hot = replace(p.hot, "hot_ranks", ["city"])
@@ -528,12 +537,11 @@ def refresh_city_ranks(spark: SparkSession, data_dir: str, out_dir: str, city: s
 
     Other cities stay as they were published, and brand levels are those of the
     earlier run.  Returns the five rank tables with all cities (see ``rank_tables``).
-    A category that the new data no longer has in the city keeps its old importance ranks.
     """
     p = Pipeline(spark, data_dir)
     scoring.require_valid_rules(p.rules)
     scores = materialize(scoring.score_features(p.features.where(F.col("city") == city), p.rules))
-    p.scores = _write_keyed(scores, f"{out_dir}/scores_by_city", ["city"], only_present=True).where(F.col("city") == city)
+    p.scores = _write_keyed(scores, f"{out_dir}/scores_by_city", ["city"], city).where(F.col("city") == city)
     _replace_city(p, out_dir, city)
     return rank_tables(spark, out_dir)
 
@@ -589,12 +597,12 @@ def read_encoded_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return encoded_text.read_encoded_table(spark, path, SCHEMAS["search_hits"])
 
 
-def export_by_city_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Place table in one folder per (city, category), keyed by the original names."""
+def export_by_city_category(spark: SparkSession, data_dir: str, out_dir: str | None = None, city: str | None = None) -> DataFrame:
+    """Place table in one folder per (city, category), keyed by the original names; with ``city``, only that city is replaced."""
     places = place_feed.ingest_places(read_table(spark, data_dir, "place_xml")).select(
         "poi_id", "name", "city", "category", "sub_category", "x", "y", "brand", "price", "grade",
         "comment_count")
-    return _write_keyed(places, output_path(spark, "exports/by_city_category", out_dir), ["city", "category"])
+    return _write_keyed(places, output_path(spark, "exports/by_city_category", out_dir), ["city", "category"], city)
 
 
 # -- text ------------------------------------------------------------------------

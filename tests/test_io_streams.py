@@ -12,7 +12,7 @@ from placerank.operators import search, spatial
 from placerank.plans import queries as q
 from placerank.plans.pipeline import Pipeline
 from placerank.sources import place_feed
-from placerank.sources.partitioned import read_by_key, write_by_key
+from placerank.sources.partitioned import read_by_key, replace_key, write_by_key
 from placerank.streaming import jobs as streams
 
 from compare import assert_same_rows, rows_of
@@ -54,8 +54,23 @@ def test_blank_and_null_keys_come_back(spark):
     df = spark.createDataFrame([("", 1), (None, 2), ("a ", 3)], "key string, n int")
     write_by_key(df, path, ["key"])
     assert sorted(read_by_key(spark, path, df.schema, ["key"]).select("key", "n").collect(), key=lambda r: r.n) == df.collect()
-    write_by_key(spark.createDataFrame([("", 4)], df.schema), path, ["key"], only_present=True)
+    replace_key(spark.createDataFrame([("", 4), ("a ", 5)], df.schema), path, ["key"], "")
     assert {(r.key, r.n) for r in read_by_key(spark, path, df.schema, ["key"]).collect()} == {("", 4), (None, 2), ("a ", 3)}
+    replace_key(spark.createDataFrame([(None, 6)], df.schema), path, ["key"], None)
+    assert {(r.key, r.n) for r in read_by_key(spark, path, df.schema, ["key"]).collect()} == {("", 4), (None, 6), ("a ", 3)}
+
+
+def test_a_replaced_key_loses_folders_it_no_longer_has(spark):
+    path = _fresh("replaced-") + "/t"
+    df = spark.createDataFrame([("a/b: 城", "x", 1), ("a/b: 城", "y", 2), ("a/b: 城", "", 3), ("c", "x", 4)], "city string, kind string, n int")
+    write_by_key(df, path, ["city", "kind"])
+    before = _snapshot(path)
+    replace_key(spark.createDataFrame([("a/b: 城", "y", 5), ("a/b: 城", None, 6)], df.schema), path, ["city", "kind"], "a/b: 城")
+    read = lambda: {(r.city, r.kind, r.n) for r in read_by_key(spark, path, df.schema, ["city", "kind"]).collect()}
+    assert read() == {("a/b: 城", "y", 5), ("a/b: 城", None, 6), ("c", "x", 4)}
+    assert {f for f in before.items() if "city=c" in f[0]} <= _snapshot(path).items()
+    replace_key(df.limit(0), path, ["city", "kind"], "a/b: 城")
+    assert read() == {("c", "x", 4)}
 
 
 def test_export_by_city_category_and_one_city_rewrite(spark, data_dir, pipe):
@@ -66,6 +81,17 @@ def test_export_by_city_category_and_one_city_rewrite(spark, data_dir, pipe):
     folders = os.listdir(f"{out}/exports/by_city_category")
     assert len([f for f in folders if f.startswith("city=")]) == pipe.places.select("city").distinct().count()
 
+    # A smaller delivery, in which the city has lost a category; the others' folders stay as they are.
+    smaller, city = _fresh("smaller-"), q.RERANK_CITY
+    gone = got.where(F.col("city") == city).first().category
+    rows = pipe.table("place_xml").where(~F.contains("line", F.lit(f"<SRC_TYPE>{gone}")))
+    rows.write.parquet(f"{smaller}/place_xml.parquet")
+    before = _snapshot(f"{out}/exports/by_city_category")
+    want = [r for r in rows_of(pipe.places, cols) if r[cols.index("city")] != city or r[cols.index("category")] != gone]
+    assert_same_rows(rows_of(q.export_by_city_category(spark, smaller, out, city=city), cols), want)
+    after = _snapshot(f"{out}/exports/by_city_category")
+    assert {f: d for f, d in before.items() if f"city={city}/" not in f} == {f: d for f, d in after.items() if f"city={city}/" not in f}
+
 
 def _snapshot(root):
     digest = {}
