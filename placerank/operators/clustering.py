@@ -1,29 +1,27 @@
-"""Per-group k-means and ordered tiers, for all groups in one Spark job.
-
-Rows are first reduced in Spark to the distinct vectors of each group with
-their row counts (a weighted k-means over distinct vectors has the same
-objective as over rows), which shrinks groups to the number of distinct score
-combinations.  Every group is then fitted inside one ``applyInPandas`` with
-the NumPy kernel of :mod:`placerank.operators.kmeans`, and labels are joined
-back to the rows.  Groups whose distinct vectors exceed ``local_limit`` are
-fitted by distributed Lloyd iterations over DataFrames instead
-(:func:`distributed_fit`) by the same rules, so no group has to fit in one task.
+"""k-means and ordered tiers for all groups of rows at once.
+
+Rows are first reduced to the distinct vectors of each group with their row counts,
+which gives the same clusters.  Every round of Lloyd's algorithm is one Spark job for all
+groups: each vector finds its nearest centre, and sums per cluster give the next centres.
+Only the centres, at most 20 per group, are held by the driver.  The sums are decimals,
+so they do not depend on the order of rows, and a fit ends as soon as its centres come
+back to where they were before.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placerank.operators import kmeans
+from placerank.operators.util import numbered
 from placerank.session import materialize
 
-LOCAL_LIMIT = 2_000_000
 SWEEP_KS = [6, 8, 10, 12, 14, 16, 18, 20]
-VEC = T.ArrayType(T.DoubleType())
+#: Vectors are summed up with twelve decimal places.
+EXACT = T.DecimalType(38, 12)
 
 
 def cluster_counts(n: Column, d: Column, mode: str) -> tuple[Column, Column]:
@@ -61,53 +59,36 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond).drop(*[f"_r_{c}" for c in keys])
 
 
-def _fit_schema(left: DataFrame, keys: list[str]) -> T.StructType:
-    fields = [left.schema[c] for c in keys]
-    return T.StructType(fields + [
-        T.StructField("vec", VEC), T.StructField("cluster", T.IntegerType()),
-        T.StructField("centre", VEC), T.StructField("value", T.DoubleType()),
-        T.StructField("rank", T.IntegerType())])
-
-
-def _fit_group_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    pts = np.array(pdf["vec"].tolist(), dtype=float)
-    w = pdf["w"].to_numpy(dtype=float)
-    k = int(pdf["k"].iloc[0])
-    tiers = int(pdf["tiers"].iloc[0])
-    labels, centres = kmeans.fit(pts, w, k)
-    labels, centres = kmeans.compact(labels, centres)
-    values = centres.sum(axis=1)
-    ranks = kmeans.tier_ranks(values, tiers)
-    out = pdf[keys].copy()
-    out["vec"] = pdf["vec"].values
-    out["cluster"] = labels.astype(np.int32)
-    out["centre"] = [list(c) for c in centres[labels]]
-    out["value"] = values[labels]
-    out["rank"] = ranks[labels].astype(np.int32)
-    return out
-
-
-def fit_groups(rows: DataFrame, keys: list[str], vec: str, sizes: DataFrame,
-               local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """Label each distinct vector of each group: cluster, centre, value, rank."""
-    return fit_vectors(distinct_vectors(rows, keys, vec), keys, sizes, local_limit)
-
-
 def distinct_vectors(rows: DataFrame, keys: list[str], vec: str) -> DataFrame:
     """(keys, vec, w): each group's distinct vectors with their row counts."""
     return rows.groupBy(*keys, F.col(vec).alias("vec")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def fit_vectors(distinct: DataFrame, keys: list[str], sizes: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """As ``fit_groups``, from distinct vectors and their row counts."""
-    with_k = _null_safe_join(distinct, sizes.select(*keys, "d", "k", "tiers"), keys)
-    local = with_k.where(F.col("d") <= local_limit).drop("d")
-    schema = _fit_schema(with_k, keys)
-    fitted = local.groupBy(*keys).applyInPandas(lambda pdf: _fit_group_frame(pdf, keys), schema)
-    if sizes.where(F.col("d") > local_limit).limit(1).count() == 0:
-        return fitted
-    large = with_k.where(F.col("d") > local_limit).drop("d")
-    return fitted.unionByName(distributed_fit(large, keys, schema))
+def fit_groups(rows: DataFrame, keys: list[str], vec: str, sizes: DataFrame) -> DataFrame:
+    """Label each distinct vector of each group: cluster, centre, value, rank."""
+    return fit_vectors(distinct_vectors(rows, keys, vec), keys, sizes)
+
+
+def fit_vectors(distinct: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
+    """As ``fit_groups``, from distinct vectors and their row counts.
+
+    ``sizes`` holds each group's keys, number of distinct vectors d, cluster count k (at
+    most d) and tier count.  Returns keys, vec, cluster, centre (the mean of the cluster's
+    rows), value (its coordinate sum) and rank (the cluster's tier).
+    """
+    groups = materialize(sizes.select(*keys, "d", "k", "tiers").withColumn("group", F.monotonically_increasing_id()))
+    vectors = materialize(_null_safe_join(distinct, groups, keys).select("group", "vec", "w", "d", "k"))
+    labels, means = lloyd(vectors)
+    tiers = groups.select("group", "tiers").toArrow().sort_by("group")
+    values = means.at.sum(2)
+    ranks = tier_ranks(np.where(means.filled, values, np.nan), tiers["tiers"].to_numpy()[np.searchsorted(tiers["group"].to_numpy(), means.groups)])
+    found = pa.table({"group": means.groups, "centres": labels.lists(), "means": means.lists(), "ranks": pa.array(ranks.tolist(), pa.list_(pa.int32()))})
+    nearest = vectors.join(distinct.sparkSession.createDataFrame(found), "group").select(
+        "group", "vec", nearest_centre(F.col("vec"), F.col("centres")).alias("cluster"), "means", "ranks")
+    centre = F.get("means", F.col("cluster"))
+    fitted = nearest.select("group", "vec", "cluster", centre.alias("centre"),
+                            F.aggregate(centre, F.lit(0.0), lambda a, v: a + v).alias("value"), F.get("ranks", F.col("cluster")).alias("rank"))
+    return groups.select("group", *keys).join(fitted, "group").drop("group")
 
 
 def label_rows(rows: DataFrame, keys: list[str], vec: str, labelled: DataFrame) -> DataFrame:
@@ -116,97 +97,95 @@ def label_rows(rows: DataFrame, keys: list[str], vec: str, labelled: DataFrame)
     return _null_safe_join(rows, lab, keys).where(F.col(vec) == F.col("_vec")).drop("_vec")
 
 
-# ---------------------------------------------------------------------------
-# Distributed Lloyd iterations for groups too large for one task.
+def nearest_centre(vec: Column, centres: Column) -> Column:
+    """Place of the centre nearest to ``vec``; of equally near ones the first."""
+    def away(centre: Column) -> Column:
+        return F.aggregate(F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, v: a + v)
+    return F.array_min(F.transform(centres, lambda c, i: F.struct(away(c).alias("away"), i.alias("place"))))["place"]
 
-def _argmin_label(vec: Column, centres: Column) -> Column:
-    dists = F.transform(centres, lambda c: F.aggregate(
-        F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
+class Centres:
+    """Centres of many groups: ``at`` has a row per group and a place for each of up to 20 centres."""
 
-def _start_centres(pts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The vectors at evenly spread places of each group's order, as ``kmeans.fit`` picks them.
+    def __init__(self, groups: np.ndarray, at: np.ndarray, filled: np.ndarray):
+        self.groups, self.at, self.filled = groups, at, filled
 
-    One sort over all groups gives each vector its place: its place in the partition
-    plus the rows of its group in earlier partitions.
-    """
+    def lists(self) -> pa.Array:
+        """The centres of each group, in order, as a list of lists."""
+        vectors = self.at[self.filled]
+        inner = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * self.at.shape[2], vectors.ravel())
+        return pa.ListArray.from_arrays(np.cumsum([0, *self.filled.sum(1)], dtype=np.int32), inner)
+
+
+def start_centres(vectors: DataFrame) -> Centres:
+    """Vectors at evenly spread places of each group in the order of their coordinate sums."""
     total = F.aggregate("vec", F.lit(0.0), lambda a, v: a + v)
-    ordered = materialize(pts.select("_gid", "vec", "k", total.alias("total")).orderBy("_gid", "total", "vec")
-                          .select("_gid", "vec", "k", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
-    before = Window.partitionBy("_gid").orderBy("part")
-    parts = ordered.groupBy("_gid", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"))
-    parts = parts.select("_gid", "part", "first", (F.sum("rows").over(before) - F.col("rows")).alias("earlier"))
-    placed = ordered.join(parts, ["_gid", "part"]).join(sizes, "_gid")
-    place = F.col("at") - F.col("first") + F.col("earlier")
-    picks = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda i: F.expr("d").cast("bigint") * (2 * i + 1))
-    wanted = F.exists(picks, lambda p: F.floor(p / (2 * F.col("k"))) == place)
-    return placed.where(wanted).groupBy("_gid").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(place.alias("at"), "vec"))), lambda x: x["vec"]).alias("centres"))
-
-
-def _tier_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    cl = pdf.sort_values("cluster")
-    values = np.array([sum(c) for c in cl["centre"]], dtype=float)
-    ranks = kmeans.tier_ranks(values, int(cl["tiers"].iloc[0]))
-    out = cl[keys + ["cluster", "centre"]].copy()
-    out["value"] = values
-    out["rank"] = ranks.astype(np.int32)
-    return out
-
-
-def distributed_fit(large: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Weighted Lloyd iterations as DataFrame jobs, for very large groups.
-
-    They start from the same vectors and take the same steps as the kernel in
-    :mod:`placerank.operators.kmeans`, so a group's ranks don't depend on its size.  Each
-    iteration assigns every distinct vector to its nearest centre (at most 20
-    centres per group, broadcast), recomputes weighted means with a grouped
-    sum (an empty cluster keeps its centre), and writes the labels to the
-    checkpoint folder; it stops when no label changes.
+    ordered = numbered(vectors.select("group", "vec", "d", "k", total.alias("total")), [F.col("group"), F.col("total"), F.col("vec")], "at")
+    first = ordered.groupBy("group").agg(F.min("at").alias("first"))
+    place = F.col("at") - F.col("first")
+    # Centre i starts at place (2i + 1)d / 2k, rounded down, which is the only i that can lead there.
+    i = F.ceil((2 * F.col("k") * place - F.col("d")) / (2 * F.col("d")))
+    chosen = ordered.join(first, "group").withColumn("i", i).where((F.col("i") < F.col("k")) & (F.floor((2 * F.col("i") + 1) * F.col("d") / (2 * F.col("k"))) == place))
+    found = chosen.select("group", "i", "vec").toArrow()
+    groups, rows = np.unique(found["group"].to_numpy(), return_inverse=True)
+    at = found["i"].to_numpy()
+    points = np.array(found["vec"].to_pylist() or np.zeros((0, 0)), float)
+    centres = np.zeros((len(groups), max(at, default=-1) + 1, points.shape[1]))
+    filled = np.zeros(centres.shape[:2], bool)
+    centres[rows, at], filled[rows, at] = points, True
+    return Centres(groups, centres, filled)
+
+
+def lloyd(vectors: DataFrame) -> tuple[Centres, Centres]:
+    """The last centres of each group, and the means of the vectors nearest to each of them.
+
+    ``vectors`` holds group, vec and w (row count), and d and k of the group.  The two are equal
+    unless a vector lies midway between centres.  A centre without vectors stays where it is.
+    """
+    spark, centres = vectors.sparkSession, start_centres(vectors)
+    size = centres.at.shape[2]
+    vectors = materialize(vectors.select("group", "vec", "w", F.transform("vec", lambda v: (v * F.col("w")).cast(EXACT)).alias("mass")))
+    means = Centres(centres.groups, centres.at.copy(), centres.filled)
+    seen, active = [set() for _ in centres.groups], np.ones(len(centres.groups), bool)
+    while active.any():
+        centres.at[active] = means.at[active]
+        for place in np.flatnonzero(active):
+            seen[place].add(hash(centres.at[place].tobytes()))
+        asked = Centres(centres.groups[active], centres.at[active], centres.filled[active])
+        near = vectors.join(spark.createDataFrame(pa.table({"group": asked.groups, "centres": asked.lists()})), "group").select(
+            "group", nearest_centre(F.col("vec"), F.col("centres")).alias("cluster"), "w", "mass")
+        sums = near.groupBy("group", "cluster").agg(F.sum("w").alias("rows"), *(F.sum(F.get("mass", F.lit(j))).cast("double").alias(f"s{j}") for j in range(size))).toArrow()
+        at = np.searchsorted(centres.groups, sums["group"].to_numpy()), sums["cluster"].to_numpy()
+        means.at[at] = np.stack([sums[f"s{j}"].to_numpy() for j in range(size)], 1) / sums["rows"].to_numpy()[:, None]
+        for place in np.flatnonzero(active):
+            active[place] = hash(means.at[place].tobytes()) not in seen[place]
+    return centres, means
+
+
+def tier_ranks(values: np.ndarray, tiers: np.ndarray) -> np.ndarray:
+    """Rank of each value after clustering every row of ``values`` into its number of ordered tiers.
+
+    Missing values are nan and get 0.  The tier of the highest values has the tier count
+    as rank, and lower tiers count down by one.
     """
-    spark = large.sparkSession
-    if large.limit(1).count() == 0:
-        return spark.createDataFrame([], schema)
-    pts = materialize(large.withColumn("_gid", F.xxhash64(*keys)), spark)
-    dims = pts.select(F.size("vec").alias("n")).first()["n"]
-    gkeys = pts.select("_gid", *keys, "tiers").dropDuplicates(["_gid"])
-    sizes = pts.groupBy("_gid").agg(F.count(F.lit(1)).alias("d"))
-    centres = materialize(_start_centres(pts, sizes), spark)
-    labels = None
-    while True:
-        assigned = materialize(
-            pts.select("_gid", "vec", "w").join(F.broadcast(centres), "_gid")
-            .select("_gid", "vec", "w", _argmin_label(F.col("vec"), F.col("centres")).alias("cluster")),
-            spark)
-        if labels is not None and _changed(assigned, labels) == 0:
-            break
-        sums = assigned.groupBy("_gid", "cluster").agg(
-            F.sum("w").alias("mass"),
-            F.array(*[F.sum(F.col("vec")[j] * F.col("w")) for j in range(dims)]).alias("s"))
-        means = sums.select("_gid", "cluster", F.transform("s", lambda v: v / F.col("mass")).alias("m"))
-        old = centres.select("_gid", F.posexplode("centres").alias("cluster", "c"))
-        merged = (old.join(means, ["_gid", "cluster"], "left")
-                  .select("_gid", "cluster", F.coalesce("m", "c").alias("c")))
-        centres = materialize(merged.groupBy("_gid").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("cluster", "c"))), lambda x: x["c"])
-            .alias("centres")), spark)
-        labels = assigned
-    labelled = (pts.select("_gid", "vec").join(F.broadcast(centres), "_gid")
-                .withColumn("cluster", _argmin_label(F.col("vec"), F.col("centres")))
-                .withColumn("centre", F.col("centres")[F.col("cluster")]).drop("centres"))
-    used = labelled.groupBy("_gid", "cluster").agg(F.first("centre").alias("centre"))
-    tier_in = used.join(gkeys.select("_gid", "tiers"), "_gid")
-    tier_schema = T.StructType([T.StructField("_gid", T.LongType()), T.StructField("cluster", T.IntegerType()),
-                                T.StructField("centre", VEC), T.StructField("value", T.DoubleType()),
-                                T.StructField("rank", T.IntegerType())])
-    tiers = tier_in.groupBy("_gid").applyInPandas(lambda pdf: _tier_frame(pdf, ["_gid"]), tier_schema)
-    out = (labelled.drop("centre").join(tiers, ["_gid", "cluster"])
-           .join(gkeys.drop("tiers"), "_gid"))
-    return out.select(*[f.name for f in schema.fields])
-
-
-def _changed(new: DataFrame, old: DataFrame) -> int:
-    """Number of vectors (at most one counted) whose label changed."""
-    o = old.select("_gid", "vec", F.col("cluster").alias("_old"))
-    return new.join(o, ["_gid", "vec"]).where(F.col("cluster") != F.col("_old")).limit(1).count()
+    values = np.asarray(values, float)
+    ranks = np.zeros(values.shape, np.int32)
+    for row, (own, most) in enumerate(zip(values, tiers)):
+        distinct, counts = np.unique(own[~np.isnan(own)], return_counts=True)
+        if not len(distinct):
+            continue
+        k = min(int(most), len(distinct))
+        # Tiers are runs of the sorted values, so their bounds say it all.
+        centres, before = distinct[(2 * np.arange(k) + 1) * len(distinct) // (2 * k)], None
+        while True:
+            labels = np.abs(distinct[:, None] - centres).argmin(1)
+            cost = float((counts * (distinct - centres[labels]) ** 2).sum())
+            if before is not None and cost >= before:
+                break
+            before = cost
+            sums, mass = np.bincount(labels, counts * distinct, k), np.bincount(labels, counts, k)
+            centres = np.where(mass > 0, sums / np.maximum(mass, 1), centres)
+        used = np.unique(labels)
+        known = ~np.isnan(own)
+        ranks[row, known] = most - len(used) + 1 + np.searchsorted(used, labels)[np.searchsorted(distinct, own[known])]
+    return ranks

@@ -21,15 +21,15 @@ def importance_sizes(weighted: DataFrame) -> DataFrame:
     return C.group_sizes(weighted, IMPORTANCE_KEYS, "weighted", "importance")
 
 
-def importance_labels(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
+def importance_labels(weighted: DataFrame) -> DataFrame:
     """Rows of weighted scores with their cluster, centre, cluster value and rank."""
     sizes = importance_sizes(weighted)
-    labelled = C.fit_groups(weighted, IMPORTANCE_KEYS, "weighted", sizes, local_limit)
+    labelled = C.fit_groups(weighted, IMPORTANCE_KEYS, "weighted", sizes)
     return C.label_rows(weighted, IMPORTANCE_KEYS, "weighted", labelled)
 
 
-def importance_rank(weighted: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    out = importance_labels(weighted, local_limit)
+def importance_rank(weighted: DataFrame) -> DataFrame:
+    out = importance_labels(weighted)
     return out.select("poi_id", "city", "category", "weighted_score", F.col("rank").cast("int"))
 
 
@@ -38,29 +38,28 @@ def value_sizes(rows: DataFrame, count_col: str, keys=CITY_KEYS) -> DataFrame:
     return C.group_sizes(vals, keys, "v", "single")
 
 
-def value_rank(rows: DataFrame, count_col: str, rank_col: str, keys=CITY_KEYS,
-               local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
+def value_rank(rows: DataFrame, count_col: str, rank_col: str, keys=CITY_KEYS) -> DataFrame:
     """Rank 1-10 within each group from log10 of a count (hot, hit, area)."""
     vals = rows.withColumn("v", F.array(log_value(count_col)))
     sizes = C.group_sizes(vals, keys, "v", "single")
-    labelled = C.fit_groups(vals.select(*keys, "v"), keys, "v", sizes, local_limit).drop("value")
+    labelled = C.fit_groups(vals.select(*keys, "v"), keys, "v", sizes).drop("value")
     out = C.label_rows(vals, keys, "v", labelled)
     out = out.withColumn("value", F.col("v")[0]).withColumn("_rank", F.col("rank").cast("int"))
     return out.drop("v", "cluster", "centre", "rank").withColumnRenamed("_rank", rank_col)
 
 
-def hot_rank(scores: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    r = value_rank(scores.select("poi_id", "city", "hot_count"), "hot_count", "hot_rank", local_limit=local_limit)
+def hot_rank(scores: DataFrame) -> DataFrame:
+    r = value_rank(scores.select("poi_id", "city", "hot_count"), "hot_count", "hot_rank")
     return r.select("poi_id", "city", "hot_count", "value", "hot_rank")
 
 
-def hit_rank(scores: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    r = value_rank(scores.select("poi_id", "city", "hit_count"), "hit_count", "hit_rank", local_limit=local_limit)
+def hit_rank(scores: DataFrame) -> DataFrame:
+    r = value_rank(scores.select("poi_id", "city", "hit_count"), "hit_count", "hit_rank")
     return r.select("poi_id", "city", "hit_count", "value", "hit_rank")
 
 
-def area_rank(area_totals: DataFrame, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
-    r = value_rank(area_totals, "gps_count", "rank", local_limit=local_limit)
+def area_rank(area_totals: DataFrame) -> DataFrame:
+    r = value_rank(area_totals, "gps_count", "rank")
     return r.select("area_id", "name", "city", "category", "sub_category", "wkt", "gps_count", "rank")
 
 
@@ -80,7 +79,7 @@ def choose_cluster_counts(weighted: DataFrame, scores: DataFrame, area_totals: D
     return out
 
 
-def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS, local_limit: int = C.LOCAL_LIMIT) -> DataFrame:
+def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS) -> DataFrame:
     """Within-cluster sum of squares per group of more than 5 rows, for each k.
 
     Every k is a ranking group of its own, fitted like any other.
@@ -90,7 +89,7 @@ def kmeans_cost_sweep(weighted: DataFrame, ks=C.SWEEP_KS, local_limit: int = C.L
                           .withColumn("clusters", F.explode(F.array(*[F.lit(k) for k in ks]))))
     sizes = vectors.groupBy(*keys).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).where("n > 5").select(
         *keys, "d", F.least("clusters", "d").cast("int").alias("k"), F.lit(1).alias("tiers"))
-    fitted = C.fit_vectors(vectors, keys, sizes, local_limit)
+    fitted = C.fit_vectors(vectors, keys, sizes)
     gap = F.aggregate(F.zip_with("vec", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
     return C.label_rows(vectors, keys, "vec", fitted).groupBy(*keys).agg(F.sum(F.col("w") * gap).alias("cost")).select(
         *IMPORTANCE_KEYS, F.col("clusters").alias("k"), "cost")

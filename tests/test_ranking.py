@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placerank.operators import adjust, clustering, kmeans, ranking, spatial
+from placerank.operators import adjust, clustering, ranking, spatial
 from placerank.plans.pipeline import Pipeline
 
 from compare import assert_same_rows, duck, rows_of, sql_rows
@@ -18,20 +18,16 @@ def pipe(spark, data_dir):
     return Pipeline(spark, data_dir)
 
 
-def test_kernel_fixed_point_and_ties():
-    rng = np.random.default_rng(1)
-    pts = np.vstack([rng.normal(0, 1, (50, 3)), rng.normal(10, 1, (50, 3))]).round(1)
-    pts, counts = np.unique(pts, axis=0, return_counts=True)
-    labels, centres = kmeans.fit(pts, counts.astype(float), 6)
-    d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    own = d[np.arange(len(pts)), labels]
-    assert np.all(own <= d.min(axis=1) + 1e-9)
-    assert len(set(labels)) <= 6
-    few = np.array([[1.0], [2.0], [3.0]])
-    lab, cen = kmeans.fit(few, np.ones(3), 5)
-    assert sorted(lab) == [0, 1, 2] and np.allclose(cen[:, 0], [1, 2, 3])
-    assert list(kmeans.tier_ranks(np.array([3.0, 1.0, 2.0]), 5)) == [5, 3, 4]
-    assert list(kmeans.tier_ranks(np.array([7.0]), 1)) == [1]
+def test_tiers_of_values():
+    nan = math.nan
+    got = clustering.tier_ranks(np.array([[3.0, 1.0, 2.0], [7.0, nan, nan], [2.0, 2.0, 1.0], [nan, nan, nan]]), np.array([5, 1, 3, 5]))
+    assert got.tolist() == [[5, 3, 4], [1, 0, 0], [3, 3, 2], [0, 0, 0]]
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 60, (50, 20)).astype(float)
+    for own, ranks in zip(values, clustering.tier_ranks(values, np.full(50, 5))):
+        means = {t: own[ranks == t].mean() for t in set(ranks.tolist())}
+        assert max(means) == 5 and min(means) >= 1 and sorted(means.values()) == [means[t] for t in sorted(means)]
+        assert all(abs(v - means[t]) <= min(abs(v - m) for m in means.values()) + 1e-9 for v, t in zip(own, ranks.tolist()))
 
 
 def _groups(rows, key):
@@ -99,22 +95,23 @@ def test_ranks_do_not_depend_on_partitioning(spark, pipe):
     assert again == base
 
 
-def test_distributed_fit_agrees_on_laws(spark):
+def test_clusters_of_equal_distance_come_to_an_end(spark):
+    # Whole numbers on a small grid, of which many lie midway between centres.
     rng = np.random.default_rng(5)
-    rows = [("c", "k", f"p{i}", [float(v) for v in rng.integers(0, 6, 3)]) for i in range(400)]
+    rows = [(city, "k", f"{city}{i}", [float(v) for v in rng.integers(0, 4, 2)]) for city in "abcdefgh" for i in range(300)]
+    rows += [("line", "k", f"l{i}", [float(i % 21), 0.0]) for i in range(2100)] + [("few", None, f"f{i}", [float(i % 2), 1.0]) for i in range(9)]
     df = spark.createDataFrame(rows, "city string, category string, poi_id string, weighted array<double>")
     df = df.withColumn("weighted_score", F.aggregate("weighted", F.lit(0.0), lambda a, v: a + v))
-    local = ranking.importance_labels(df).collect()
-    dist = ranking.importance_labels(df, local_limit=0).collect()
-    assert {(r.poi_id, r.rank) for r in local} == {(r.poi_id, r.rank) for r in dist}
-    for out in (local, dist):
+    labelled = ranking.importance_labels(df).collect()
+    assert len(labelled) == len(rows)
+    for city, out in _groups(labelled, lambda r: r.city).items():
         means = {c: np.mean([r.weighted for r in m], axis=0) for c, m in _groups(out, lambda r: r.cluster).items()}
-        assert len(means) <= 6
+        assert len(means) == {"few": 2, "line": 20}.get(city, 6)
         for r in out:
             v = np.array(r.weighted)
-            own = ((v - means[r.cluster]) ** 2).sum()
-            assert all(own <= ((v - m) ** 2).sum() + 1e-9 for m in means.values())
-            assert 1 <= r.rank <= 5
+            assert np.allclose(r.centre, means[r.cluster]) and 1 <= r.rank <= 5
+            assert all(((v - means[r.cluster]) ** 2).sum() <= ((v - m) ** 2).sum() + 1e-9 for m in means.values())
+    assert ranking.importance_labels(df.limit(0)).count() == 0
 
 
 def test_cost_sweep_bounds(pipe):
@@ -129,14 +126,6 @@ def test_cost_sweep_bounds(pipe):
             assert r.cost == pytest.approx(0.0, abs=1e-9)
 
 
-def test_cost_does_not_depend_on_where_a_group_is_fitted(spark):
-    rng = np.random.default_rng(7)
-    rows = [("c", "k", [float(v) for v in rng.integers(0, 6, 2)]) for _ in range(60)]
-    df = spark.createDataFrame(rows, "city string, category string, weighted array<double>")
-    one, many = ({r.k: r.cost for r in ranking.kmeans_cost_sweep(df, [6, 8], limit).collect()} for limit in (100, 0))
-    assert one == pytest.approx(many) and len(one) == 2
-
-
 def test_cluster_counts(pipe):
     out = ranking.choose_cluster_counts(pipe.weighted, pipe.scores, pipe.area_totals).collect()
     for r in out:
