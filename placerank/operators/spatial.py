@@ -32,7 +32,7 @@ def read_points(gps: DataFrame) -> DataFrame:
     """Every GPS row as x, y, gps_count and ``usable``.
 
     A row is usable when the point has exactly one comma, both sides (trimmed)
-    read as finite numbers, and the count is not null.
+    read as finite decimal numbers, and the count is not null.
     """
     parts = F.split(F.col("point"), ",", -1)
     x = F.trim(F.get(parts, 0)).try_cast("double")
@@ -41,7 +41,9 @@ def read_points(gps: DataFrame) -> DataFrame:
     def finite(v):
         return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
 
-    usable = F.col("point").isNotNull() & (F.size(parts) == 2) & F.col("gps_count").isNotNull() & finite(x) & finite(y)
+    # A cast also takes suffixes (1.5d), hexadecimal numbers and words.
+    decimal = ~F.col("point").rlike(r"[^0-9eE+\-., ]")
+    usable = decimal & (F.size(parts) == 2) & F.col("gps_count").isNotNull() & finite(x) & finite(y)
     return gps.select(x.alias("x"), y.alias("y"), "gps_count", F.coalesce(usable, F.lit(False)).alias("usable"))
 
 
@@ -280,14 +282,13 @@ def box_traffic(boxes: DataFrame, gps_cells: DataFrame, cell: float = POI_CELL)
 def footprint_traffic(square: DataFrame, links: DataFrame, area_runs: DataFrame, child_boxes: DataFrame,
                       gps_cells: DataFrame) -> DataFrame:
     """(poi_id, hot_count): traffic in each place's footprint, chosen as in ``choose_footprints`` but never listed as cells."""
-    areas = materialize(links.select("poi_id", "area_id").join(run_traffic(area_runs, gps_cells), "area_id"))
-    square = materialize(square)
-    outlined = square.select("poi_id").join(areas, "poi_id").select("poi_id", F.col("gps_count").alias("hot_count"))
+    areas = links.select("poi_id", "area_id").join(run_traffic(area_runs, gps_cells), "area_id").select("poi_id", "gps_count")
     corners = ["xmin", "xmax", "ymin", "ymax"]
     kids = child_boxes.select("poi_id", *(F.col(c).alias(f"kids_{c}") for c in corners))
-    rest = square.join(areas.select("poi_id"), "poi_id", "left_anti")
-    boxes = materialize(rest.join(kids, "poi_id", "left").select("poi_id", *(F.coalesce(f"kids_{c}", c).alias(c) for c in corners)))
-    return outlined.unionByName(box_traffic(boxes, gps_cells))
+    chosen = materialize(square.join(areas, "poi_id", "left").join(kids, "poi_id", "left").select(
+        "poi_id", "gps_count", *(F.coalesce(f"kids_{c}", c).alias(c) for c in corners)))
+    outlined = chosen.where("gps_count IS NOT NULL").select("poi_id", F.col("gps_count").alias("hot_count"))
+    return outlined.unionByName(box_traffic(chosen.where("gps_count IS NULL"), gps_cells))
 
 
 def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> DataFrame:

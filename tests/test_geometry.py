@@ -317,3 +317,11 @@ def test_box_traffic_at_every_width(spark):
     want = {i: sum(n for (cx, cy), n in cells.items() if x1 // 50 <= cx <= x2 // 50 and y1 // 50 <= cy <= y2 // 50)
             for i, x1, x2, y1, y2 in boxes}
     assert {r.poi_id: r.hot_count for r in got.collect()} == want
+
+
+def test_only_finite_decimal_points_are_used(spark):
+    # Made-up points, each on its own.
+    good = ["1,2", " 1.5 , -2 ", "+.5,1e2", "0,0."]
+    bad = ["12.5d,3f", "0x1p3,2", "NaN,1", "Infinity,1", "1,2,3", "1", "", "1;2", "1e999,1", ",", "1,\t2", None]
+    rows = spark.createDataFrame([(p, 1) for p in good + bad] + [("5,5", None)], "point string, gps_count long")
+    assert spatial.gps_points(rows).count() == len(good)
