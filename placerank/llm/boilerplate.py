@@ -38,18 +38,19 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8
     returned.  Lines are compared without white space at their ends; blank ones stay.  The
     first place is that of the smallest doc_id, so of texts copied to many sites one
     stays whole.  A null site counts as one site.  A null text stays null; a text that
-    loses all its lines becomes empty.  Rows with equal doc_id lose the same lines.
+    loses all its lines becomes empty.  Rows equal in doc_id and text count as one place.
     Returns the columns of ``docs`` and n_removed, the lines cut (replaced if present).
     """
     docs = docs.drop("n_removed")
     listed = F.transform(F.split("text", "\n"), lambda line: F.trim(F.translate(line, "\t\x0b\x0c\r", "    ")))
-    lines = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("\x00")).alias("site"), F.posexplode(listed).alias("at", "own")) \
-        .where("own != ''").select(F.xxhash64("own").alias("line"), "site", F.struct("doc_id", "at").alias("place"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.coalesce(F.col(site).cast("string"), F.lit("\x00")).alias("site"),
+                        F.posexplode(listed).alias("at", "own")) \
+        .where("own != ''").select(F.xxhash64("own").alias("line"), "site", F.struct("doc_id", "digest", "at").alias("place"))
     lines = saved(lines)
     common = shared_lines(lines, min_sites)
-    cut = lines.join(common, "line").where("place != first").groupBy("place.doc_id").agg(
-        F.collect_set("place.at").alias("cut"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("cut", i))
-    joined = docs.join(cut.withColumnRenamed("doc_id", "cut_id"), F.expr("doc_id <=> cut_id"), "left")
-    return joined.select(*(F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else F.col(c)
-                           for c in docs.columns), F.coalesce(F.size("cut"), F.lit(0)).alias("n_removed"))
+    cut = lines.join(common, "line").where("NOT place <=> first").groupBy("place.doc_id", "place.digest").agg(F.collect_set("place.at").alias("at"))
+    # The document is a column of its own, so that no name of its columns meets another.
+    rows = docs.select(F.struct("*").alias("doc")).join(cut, F.expr("doc.doc_id <=> doc_id AND xxhash64(doc.text) = digest"), "left")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("at", i)), "\n")
+    text = F.when(F.col("at").isNull(), F.col("doc.text")).otherwise(kept)
+    return rows.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns), F.coalesce(F.size("at"), F.lit(0)).alias("n_removed"))

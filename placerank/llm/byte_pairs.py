@@ -165,7 +165,7 @@ def encode_words(words: list[bytes], byte_ids: np.ndarray, pairs: PairTable) ->
 class Encoder:
     """Encodes texts and remembers the ids of words that it has met."""
 
-    def __init__(self, ranks: dict[bytes, int], pairs: PairTable, split: str):
+    def __init__(self, ranks: dict[bytes, int], pairs: PairTable, split: str = SPLIT):
         self.ranks, self.pairs, self.split = ranks, pairs, regex.compile(split)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}

@@ -23,7 +23,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", "source", words.alias("words"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         lines.alias("lines"))
-    # One number per three-word window: its hash above, its place in the low bits.
+    # One number per three-word window: what its place leaves of the hash above, the place in the low bits.
     place_bits = F.length(F.bin(F.size("words")))
     cut = cut.select(
         "doc_id", "lang", "source", "n_symbols", F.size("words").cast("long").alias("n_words"),
@@ -39,7 +39,15 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     again = F.filter("windows", lambda w, i: window(w).eqNullSafe(window(F.get("windows", i - 1))) | window(w).eqNullSafe(window(F.get("windows", i + 1))))
     low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    cut = cut.withColumn("starts", F.sort_array(F.transform(again, lambda w: w.bitwiseAND(low))))
+
+    def whole_hash(at: Column) -> Column:
+        return F.xxhash64(F.get("hashes", at), F.get("hashes", at + 1), F.get("hashes", at + 2))
+
+    # Windows alike in the shortened hash are few; the whole one tells which of them repeat.
+    cut = cut.withColumn("alike", F.sort_array(F.transform(again, lambda w: F.struct(
+        whole_hash(w.bitwiseAND(low).cast("int")).alias("hash"), w.bitwiseAND(low).alias("at")))))
+    same = F.filter("alike", lambda w, i: (w["hash"] == F.get("alike", i - 1)["hash"]).eqNullSafe(F.lit(True)) | (w["hash"] == F.get("alike", i + 1)["hash"]).eqNullSafe(F.lit(True)))
+    cut = cut.withColumn("starts", F.sort_array(F.transform(same, lambda w: w["at"])))
     covered = F.aggregate("starts", F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("sum")),
                           lambda a, s: F.struct(s.alias("last"), (a["sum"] + F.least(F.lit(3), s - a["last"])).alias("sum")))
     return cut.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", covered["sum"].alias("n_repeat_words"))
@@ -56,10 +64,11 @@ def judge_quality(docs: DataFrame, fence: float = 6.0, min_words: int = 50, max_
     repeated words and lines.  Mergeable quantile sketches per language and source (null
     counts as a value) give each measure's quartiles, and a text is kept if no measure lies
     above the upper one by more than ``fence`` times their distance, or the least room in
-    ``ROOM``.  Thresholds follow a group's own texts, and texts like the others stay.  A
-    group of fewer than ``min_group`` texts, or with over a quarter of them beyond the
-    language's limit, takes that limit, and a language likewise the whole corpus's.  Word
-    length differs by script, so each language keeps its own limit for it.
+    ``ROOM``.  Thresholds follow a group's own texts, and texts like the others stay.  The
+    fewer than ``min_group`` texts a group has, the more its limits lean towards those of its
+    language, and a group with over a quarter of its texts beyond the language's limit takes
+    that limit.  A language stands likewise to the whole corpus.  Word length differs by
+    script, so each language keeps its own limit for it.
 
     Returns one row per input row: doc_id, the counts, base_failed and kept.
     """
@@ -85,8 +94,8 @@ def learnt_limits(texts: DataFrame, fence: float, min_group: int) -> DataFrame:
         (F.col(m)[1] + F.greatest(fence * (F.col(m)[1] - F.col(m)[0]), F.lit(ROOM[m]))).alias(f"{m}_limit") for m in MEASURES))
 
     def narrowed(measure: str, wider: Column) -> Column:
-        own = F.col(f"{measure}_limit")
-        return F.when((F.col("n") < min_group) | (F.col(measure) > wider), wider).otherwise(own)
+        own, trust = F.col(f"{measure}_limit"), F.least(F.col("n") / min_group, F.lit(1.0))
+        return F.when(F.col(measure) > wider, wider).otherwise(trust * own + (1 - trust) * wider)
 
     corpus = found.where("level = 3").first()
     languages = found.where("level = 1").select(F.col("lang").alias("own_lang"), *(

@@ -37,7 +37,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Data
     XXH64 hashes have it.  Fingerprints link at ``distance`` or fewer differing bits.
 
     Returns one row per input row: doc_id, fingerprint (16 hex digits) and
-    component_id, the smallest doc_id that links lead to, its own included.
+    component_id, the smallest doc_id that links lead to, its own included.  Rows with
+    equal doc_id are each fingerprinted.  A null doc_id is never the smallest, unless its
+    group has no other; component_id is null then.
     """
     prints = fingerprints(docs, shingle)
     # One row per distinct fingerprint: thousands of copies weigh no more than one.
@@ -154,6 +156,15 @@ def posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(rest).view(np.uint64)
 
 
+#: The lower seven bits of each byte, and the highest.
+LOW, HIGH = np.uint64(0x7F7F7F7F7F7F7F7F), np.uint64(0x8080808080808080)
+
+
+def equal_bytes(differing: np.ndarray) -> np.ndarray:
+    """How many of the eight bytes of each number are zero."""
+    return np.bitwise_count(~(((differing & LOW) + LOW) | differing) & HIGH)
+
+
 def spanning_links(bits: np.ndarray, matches: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that span the groups of one list: each fingerprint but the first of its group is reached once."""
     left, froms, tos = bits, [], []
@@ -162,14 +173,14 @@ def spanning_links(bits: np.ndarray, matches: int, distance: int) -> tuple[np.nd
         while queue and len(left):
             ahead = queue.pop()
             differing = ahead[0] ^ left
-            near = np.bitwise_count(differing) <= distance
-            if near.any():
-                # Of 8 bytes at least ``matches`` agree wherever so few bits differ; tally them before accepting.
-                shared = (differing[near].view(np.uint8).reshape(-1, BYTES) == 0).sum(1)
-                found = left[near][shared >= matches]
+            # Fingerprints that link have at least ``matches`` equal bytes; only such pairs are compared bit by bit.
+            tallied = np.flatnonzero(equal_bytes(differing) >= matches)
+            near = tallied[np.bitwise_count(differing[tallied]) <= distance]
+            if len(near):
+                found = left[near]
                 froms.append(np.full(len(found), ahead[0]))
                 tos.append(found)
-                left = left[~near]
+                left = np.delete(left, near)
                 queue.append(found)
             if len(ahead) > 1:
                 queue.append(ahead[1:])

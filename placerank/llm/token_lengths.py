@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +13,12 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placerank.llm.byte_pairs import Encoder, pair_table
+
 #: How the byte-level vocabularies split a text before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of a word or gap that the tiktoken library still takes in its stride.
+LONGEST = 1 << 16
 
 
 def token_length_table(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -21,7 +26,9 @@ def token_length_table(docs: DataFrame, vocabulary: str | None = None) -> DataFr
 
     ``docs`` needs text; other columns are ignored.  ``vocabulary`` is a .tiktoken rank
     file, read here and sent to the tasks; by default byte_bpe_50k.tiktoken in the folder
-    named by TOKENIZER_DIR.  A null or empty text has length 0.
+    named by TOKENIZER_DIR.  A null or empty text has length 0.  The tiktoken library
+    counts the tokens, but for texts with a word or gap of over ``LONGEST`` characters, at
+    which it fails or takes for ever.
 
     Returns a row per length that occurs: n_tokens; n_docs of that length; docs_longer;
     total_tokens and truncated_tokens, the corpus's tokens as it is and with every text cut
@@ -33,8 +40,15 @@ def token_length_table(docs: DataFrame, vocabulary: str | None = None) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        long_run = re.compile(rf"\S{{{LONGEST}}}|\s{{{LONGEST}}}")
+
+        def length(text: str) -> int:
+            if len(text) > LONGEST and long_run.search(text):
+                return len(next(Encoder(ranks, pair_table(ranks)).encode([text]))) // 4
+            return len(encoding.encode_ordinary(text))
+
         for batch in batches:
-            lengths = np.fromiter((len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column("text")), np.int64, batch.num_rows)
+            lengths = np.fromiter((length(t.as_py() or "") for t in batch.column("text")), np.int64, batch.num_rows)
             found, times = np.unique(lengths, return_counts=True)
             yield pa.record_batch({"n_tokens": found, "n_docs": times.astype(np.int64)})
 

@@ -23,6 +23,12 @@ def test_token_lengths_answer_for_every_limit(spark):
     assert token_length_table(spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_token_lengths_of_very_long_gaps_and_words(spark):
+    gap, word = " " * 1_000_000, "ab" * 500_000
+    got = token_length_table(spark.createDataFrame([(gap + "word",), (word,), ("word",)], "text string")).collect()
+    assert sum(r.n_docs for r in got) == 3 and min(r.n_tokens for r in got) == 1
+
+
 def test_pipeline_stages_take_effect(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from placerank.llm import byte_repeats, contamination, shards
 from placerank.llm.boilerplate import remove_boilerplate
@@ -14,7 +16,7 @@ from placerank.llm.contamination import mark_test_passages
 from placerank.llm.licenses import license_texts, scan_licenses
 from placerank.llm.mixing import mix_sources
 from placerank.llm.quality import judge_quality
-from placerank.llm.simhash import index_positions, simhash_groups
+from placerank.llm.simhash import equal_bytes, index_positions, simhash_groups, spanning_links
 from placerank.llm.substrings import remove_repeated_passages
 from placerank.llm.toxicity import score_toxicity
 
@@ -239,3 +241,42 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert len(got) == 901 and not got[5000].flagged
     assert sum(got[i].flagged == (i % 5 == 0) for i in range(600, 900)) >= 290
     assert score_toxicity(nothing, labels, ["toxic"]).count() == 0
+
+
+def test_boilerplate_with_clashing_names_and_repeated_ids(spark):
+    rows = [(i // 2, f"own {i}\nMenu", f"s{i % 12}", "cut", i, 1, 2) for i in range(40)] + [(None, "Menu\nx", "s1", "cut", 99, 1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, cut string, cut_id int, at int, digest int")
+    got = {r.cut_id: r for r in remove_boilerplate(docs, min_sites=8).collect()}
+    assert len(got) == 41 and all((r.cut, r["at"], r.digest) == ("cut", 1, 2) for r in got.values())
+    # The first place is that of the smallest doc_id, which is null.
+    assert got[99].text == "Menu\nx" and all(got[i].text == f"own {i}" for i in range(40))
+
+
+def test_no_repeats_among_very_many_words(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(1_500_000)), lambda i: F.conv(i.cast("string"), 10, 36)), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.concat(text, F.lit(" 0 1 2 3")).alias("text"), F.lit("en").alias("lang"), F.lit("a").alias("source"))
+    assert [(r.n_words, r.n_repeat_words) for r in judge_quality(docs).collect()] == [(1_500_005, 8)]
+
+
+def test_tally_of_equal_bytes_rejects_pairs():
+    rng = np.random.default_rng(6)
+    a = rng.integers(0, 1 << 64, 4000, np.uint64) & np.uint64(0x3F00FF0303030303)
+    want = [sum(x >> 8 * i & 255 == 0 for i in range(8)) for x in a.tolist()]
+    assert equal_bytes(a).tolist() == want and min(want) < 4 <= max(want)
+    # One list of the index shares three bytes; most pairs in it have no fourth.
+    one_list = np.unique(rng.integers(0, 1 << 40, 500, np.uint64) & np.uint64(0x0F0F0F0F0F))
+    froms, tos = spanning_links(one_list, 4, 4)
+    assert (np.bitwise_count(froms ^ tos) <= 4).all()
+    tallied = equal_bytes(one_list[:, None] ^ one_list) >= 4
+    near = np.bitwise_count(one_list[:, None] ^ one_list) <= 4
+    assert (near <= tallied).all() and tallied.sum() < 0.5 * len(one_list) ** 2
+    parent = {x: x for x in one_list.tolist()}
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for x, y in zip(froms.tolist(), tos.tolist()):
+        parent[root(x)] = root(y)
+    assert all(root(int(one_list[i])) == root(int(one_list[j])) for i, j in np.argwhere(near))
