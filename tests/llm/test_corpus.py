@@ -49,3 +49,23 @@ def test_mix_keeps_each_row_once(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "mix")).collect()
     assert sorted(r.number for r in got) == list(range(60))
     assert all(r.copies in (1, 2) and r.taken == 2 * r.copies for r in got)
+
+
+def test_stages_judge_rows_not_ids(spark, small_dir):
+    # Made-up texts; "bad" ones have too few words to be kept.
+    good = lambda n: " ".join(f"w{n}x{i * i * n % 977}" for i in range(90))
+    schema = "doc_id long, text string, lang string, source string, n_chars long, n_removed string, found string, key string, count int, rejected int"
+    own = ("own", "own", "key", 3, 4)
+    rows = [(1, good(1), "en", "a", 7, *own), (1, "bad", "en", "a", 7, *own), (None, "bad", "en", "a", 7, *own), (None, good(2), None, None, 7, *own),
+            (5, good(3), "en", "a", 7, *own), (5, good(3), "en", "b", 7, *own), (None, good(3), "en", "a", 7, *own), (6, None, "en", "a", 7, *own),
+            (4, good(4), "en", "a", 7, *own), (None, good(4), "en", "a", 7, *own), (9, good(4), "en", "a", 7, *own)]
+    docs = spark.createDataFrame(rows, schema)
+    want = {(1, good(1)), (None, good(2)), (5, good(3)), (None, good(3)), (4, good(4)), (None, good(4)), (9, good(4))}
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = stage(spark, docs, small_dir).cache()
+        if number == 2:
+            want = {(1, good(1)), (None, good(2)), (5, good(3)), (4, good(4))}
+        got = docs.collect()
+        assert {(r.doc_id, r.text) for r in got} == want and len(got) == len(want) + (number < 2), name
+        assert docs.columns == [c.split()[0] for c in schema.split(", ")] and all(tuple(r)[5:] == own for r in got), name
+        assert stage(spark, docs.limit(0), small_dir).count() == 0
