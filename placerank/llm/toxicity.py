@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ from placerank.llm.rolling import find_words, pieces, text_bytes, word_hashes
 
 #: Terms are told apart by hash, this many at most.
 TERMS = 1 << 18
-#: Terms that one model weighs: those most unevenly spread over its two classes.
-MODEL_TERMS = 256
+#: How strongly the weights of terms that say nothing about a category are drawn to 0.
+PENALTY = 5.0
 
 
 def terms_of(texts: pa.Array) -> list[np.ndarray]:
@@ -33,35 +33,71 @@ def terms_of(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+class Inputs:
+    """What a model knows of some texts: a constant, the probabilities of earlier categories, and all their terms."""
+
+    def __init__(self, terms: list[np.ndarray], earlier: np.ndarray):
+        self.dense = np.hstack([np.ones((len(terms), 1)), earlier])
+        self.rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        self.terms = np.concatenate([np.zeros(0, np.int32), *terms])
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each text's inputs; the weights of the terms come last."""
+        at = self.dense.shape[1]
+        return self.dense @ weights[:at] + np.bincount(self.rows, weights[at:][self.terms], len(self.dense))
+
+    def back(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the texts' values for each input."""
+        return np.concatenate([self.dense.T @ values, np.bincount(self.terms, values[self.rows], TERMS)])
+
+
 class Model:
-    """Ridge logistic regression over chosen terms and the probabilities of earlier categories."""
+    """Ridge logistic regression over all hashed terms and the probabilities of earlier categories.
+
+    The more unevenly a term is spread over the two classes, the more freely it may weigh:
+    else thousands of chance words would hide the few telling ones.
+    """
 
     def __init__(self, terms: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray):
-        rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        flat = np.concatenate([np.zeros(0, np.int32), *terms])
-        with_term = np.bincount(flat, minlength=TERMS)
-        positive = np.bincount(flat, weights=labels[rows], minlength=TERMS)
+        inputs = Inputs(terms, earlier)
+        self.weights = np.zeros(inputs.dense.shape[1] + TERMS)
         share = labels.mean() if len(labels) else 0.0
+        with_term, positive = inputs.back(np.ones(len(terms)))[-TERMS:], inputs.back(labels)[-TERMS:]
         surprise = (positive - with_term * share) ** 2 / (with_term * share * (1 - share) + 1)
-        self.terms = np.sort(np.argsort(-surprise, kind="stable")[:MODEL_TERMS])
-        inputs = self.inputs(terms, earlier)
-        self.weights = np.zeros(inputs.shape[1])
-        penalty = np.full(inputs.shape[1], 0.5)
-        penalty[0] = 1e-3
+        penalty = np.concatenate([[1e-3], np.full(earlier.shape[1], 0.5), PENALTY / (surprise + 0.1)])
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(inputs @ self.weights, -30, 30)))
-            slope = inputs.T @ (labels - p) - penalty * self.weights
-            step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + np.diag(penalty), slope)
+            p = chance(inputs.sums(self.weights))
+            slope = inputs.back(labels - p) - penalty * self.weights
+            spread = p * (1 - p)
+            own = np.concatenate([(inputs.dense**2).T @ spread, inputs.back(spread)[-TERMS:]]) + penalty
+            step = solve(lambda v: inputs.back(spread * inputs.sums(v)) + penalty * v, own, slope)
             self.weights += step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-            if np.abs(step).max() < 1e-6:
+            if np.abs(step).max() < 1e-2:
                 break
 
-    def inputs(self, terms: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        chosen = np.array([np.isin(self.terms, t, assume_unique=True) for t in terms], float).reshape(len(terms), len(self.terms))
-        return np.hstack([np.ones((len(terms), 1)), earlier, chosen])
-
     def predict(self, terms: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.inputs(terms, earlier) @ self.weights, -30, 30)))
+        return chance(Inputs(terms, earlier).sums(self.weights))
+
+
+def chance(sums: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
+def solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The vector that ``product``, by a positive matrix of this diagonal, takes to ``wanted``; by conjugate gradients."""
+    found, rest = np.zeros(len(wanted)), wanted.copy()
+    way = rest / diagonal
+    size = rest @ way
+    enough = 1e-3 * size
+    while size > enough:
+        ahead = product(way)
+        length = size / (way @ ahead)
+        found += length * way
+        rest = rest - length * ahead
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return found
 
 
 def train_chain(terms: list[np.ndarray], labels: np.ndarray, folds: int = 5) -> list[Model]:

@@ -280,3 +280,14 @@ def test_tally_of_equal_bytes_rejects_pairs():
     for x, y in zip(froms.tolist(), tos.tolist()):
         parent[root(x)] = root(y)
     assert all(root(int(one_list[i])) == root(int(one_list[j])) for i, j in np.argwhere(near))
+
+
+def test_toxicity_by_many_rare_words(spark):
+    # Stand-ins for 600 rude words, each in a few texts, made up for the test; a choice of 256 terms would miss most.
+    rng = random.Random(4)
+    plain, rude = [f"w{i}" for i in range(400)], [f"rude{i}" for i in range(600)]
+    rows = [(i, " ".join(rng.choices(plain, k=30) + (rng.choices(rude, k=6) if i % 2 else []))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, toxic int")
+    got = {r.doc_id: r.flagged for r in score_toxicity(docs, labels, ["toxic"]).collect()}
+    assert sum(got[i] for i in range(1001, 1500, 2)) >= 240 and sum(got[i] for i in range(1000, 1500, 2)) <= 10
