@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.llm.contamination import LOWER, PARTING
@@ -33,22 +33,41 @@ def terms_of(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sums of consecutive values between bounds; 0 where there are none."""
+    sums, filled = np.zeros(len(bounds) - 1), bounds[1:] > bounds[:-1]
+    if filled.any():
+        sums[filled] = np.add.reduceat(values, bounds[:-1][filled])
+    return sums
+
+
 class Inputs:
-    """What a model knows of some texts: a constant, the probabilities of earlier categories, and all their terms."""
+    """What a model learns from: a constant, the probabilities of earlier categories, and all terms of the texts.
+
+    ``known`` holds the terms that occur.  Their cells are kept twice, by text and by
+    term, so that either sum runs over neighbours.
+    """
 
     def __init__(self, terms: list[np.ndarray], earlier: np.ndarray):
         self.dense = np.hstack([np.ones((len(terms), 1)), earlier])
-        self.rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        self.terms = np.concatenate([np.zeros(0, np.int32), *terms])
+        sizes = [len(t) for t in terms]
+        self.known, self.columns, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *terms]), return_inverse=True, return_counts=True)
+        self.rows = np.repeat(np.arange(len(terms)), sizes)[np.argsort(self.columns, kind="stable")].astype(np.int32)
+        self.columns = self.columns.astype(np.int32)
+        self.texts, self.ends = np.cumsum([0, *sizes]), np.cumsum([0, *counts])
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each text's inputs; the weights of the terms come last."""
         at = self.dense.shape[1]
-        return self.dense @ weights[:at] + np.bincount(self.rows, weights[at:][self.terms], len(self.dense))
+        return self.dense @ weights[:at] + segment_sums(weights[at:][self.columns], self.texts)
+
+    def by_term(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of the texts that hold each term."""
+        return segment_sums(values[self.rows], self.ends)
 
     def back(self, values: np.ndarray) -> np.ndarray:
         """The sum of the texts' values for each input."""
-        return np.concatenate([self.dense.T @ values, np.bincount(self.terms, values[self.rows], TERMS)])
+        return np.concatenate([self.dense.T @ values, self.by_term(values)])
 
 
 class Model:
@@ -59,24 +78,33 @@ class Model:
     """
 
     def __init__(self, terms: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray):
-        inputs = Inputs(terms, earlier)
-        self.weights = np.zeros(inputs.dense.shape[1] + TERMS)
-        share = labels.mean() if len(labels) else 0.0
-        with_term, positive = inputs.back(np.ones(len(terms)))[-TERMS:], inputs.back(labels)[-TERMS:]
+        inputs, share = Inputs(terms, earlier), labels.mean() if len(labels) else 0.0
+        with_term, positive = inputs.by_term(np.ones(len(terms))), inputs.by_term(labels)
         surprise = (positive - with_term * share) ** 2 / (with_term * share * (1 - share) + 1)
         penalty = np.concatenate([[1e-3], np.full(earlier.shape[1], 0.5), PENALTY / (surprise + 0.1)])
+        weights = np.zeros(len(penalty))
         for _ in range(25):
-            p = chance(inputs.sums(self.weights))
-            slope = inputs.back(labels - p) - penalty * self.weights
+            p = chance(inputs.sums(weights))
             spread = p * (1 - p)
-            own = np.concatenate([(inputs.dense**2).T @ spread, inputs.back(spread)[-TERMS:]]) + penalty
-            step = solve(lambda v: inputs.back(spread * inputs.sums(v)) + penalty * v, own, slope)
-            self.weights += step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-            if np.abs(step).max() < 1e-2:
+            diagonal = np.concatenate([(inputs.dense**2).T @ spread, inputs.by_term(spread)]) + penalty
+            step = solve(lambda v: inputs.back(spread * inputs.sums(v)) + penalty * v, diagonal, inputs.back(labels - p) - penalty * weights)
+            weights += step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
+            if np.abs(step).max() < 0.02:
                 break
+        at = inputs.dense.shape[1]
+        self.dense, self.terms = weights[:at], np.zeros(TERMS)
+        self.terms[inputs.known] = weights[at:]
+
+    @classmethod
+    def of(cls, dense: np.ndarray, terms: np.ndarray) -> Model:
+        """The model with these weights."""
+        model = cls.__new__(cls)
+        model.dense, model.terms = dense, terms
+        return model
 
     def predict(self, terms: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        return chance(Inputs(terms, earlier).sums(self.weights))
+        found = segment_sums(self.terms[np.concatenate([np.zeros(0, np.int32), *terms])], np.cumsum([0, *map(len, terms)]))
+        return chance(self.dense[0] + earlier @ self.dense[1:] + found)
 
 
 def chance(sums: np.ndarray) -> np.ndarray:
@@ -88,7 +116,7 @@ def solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wan
     found, rest = np.zeros(len(wanted)), wanted.copy()
     way = rest / diagonal
     size = rest @ way
-    enough = 1e-3 * size
+    enough = 1e-2 * size
     while size > enough:
         ahead = product(way)
         length = size / (way @ ahead)
@@ -100,21 +128,30 @@ def solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wan
     return found
 
 
-def train_chain(terms: list[np.ndarray], labels: np.ndarray, folds: int = 5) -> list[Model]:
+def train_chain(spark: SparkSession, terms: list[np.ndarray], labels: np.ndarray, folds: int = 5) -> list[Model]:
     """One model per column of ``labels``, each given the probabilities of the columns before it.
 
     It learns from out-of-fold probabilities: each row's come from a model that did not
-    see the row, so they are as uncertain as those of new texts.
+    see the row, so they are as uncertain as those of new texts.  The models of a category
+    are fitted side by side, one in each task.
     """
     models, earlier, fold = [], np.zeros((len(terms), 0)), np.arange(len(terms)) % folds
     for category in labels.T:
-        models.append(Model(terms, earlier, category))
-        held_out = np.zeros(len(terms))
-        for k in range(folds):
-            seen, rest = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-            if len(seen) and len(rest):
+        def fit(batches: Iterator[pa.RecordBatch], category=category, earlier=earlier) -> Iterator[pa.RecordBatch]:
+            for number in (n for batch in batches for n in batch.column("id").to_pylist()):
+                # The last one sees all rows and is the category's own model.
+                seen, rest = np.flatnonzero(fold != number), np.flatnonzero(fold == number)
                 own = Model([terms[i] for i in seen], earlier[seen], category[seen])
-                held_out[rest] = own.predict([terms[i] for i in rest], earlier[rest])
+                held_out = own.predict([terms[i] for i in rest], earlier[rest])
+                weights = own.dense, own.terms if number == folds else np.zeros(0)
+                yield pa.record_batch({"id": pa.array([number]), "held_out": pa.array([held_out]), "dense": pa.array([weights[0]]), "terms": pa.array([weights[1]])})
+
+        fitted = spark.range(0, folds + 1, numPartitions=folds + 1).mapInArrow(
+            fit, "id long, held_out array<double>, dense array<double>, terms array<double>").toArrow().sort_by("id")
+        held_out = np.zeros(len(terms))
+        for number in range(folds):
+            held_out[fold == number] = fitted["held_out"][number].values.to_numpy()
+        models.append(Model.of(fitted["dense"][folds].values.to_numpy(), fitted["terms"][folds].values.to_numpy()))
         earlier = np.hstack([earlier, held_out[:, None]])
     return models
 
@@ -141,7 +178,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], mo
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", F.array(*categories).alias("labels")) \
         .mapInArrow(list_terms, "doc_id long, terms array<int>, labels array<double>").toArrow().sort_by("doc_id")
     terms = [np.array(t, np.int32) for t in sample["terms"].to_pylist()]
-    models = train_chain(terms, np.array(sample["labels"].to_pylist(), float).reshape(len(terms), len(categories)))
+    models = train_chain(docs.sparkSession, terms, np.array(sample["labels"].to_pylist(), float).reshape(len(terms), len(categories)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
