@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placerank.functions.text import blank_to_null
+from placerank.session import saved
 
 
 def _unique_guid_places(places: DataFrame) -> DataFrame:
@@ -88,6 +89,35 @@ def children_bounds(places: DataFrame, links: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("child_points")))
 
 
+def top_ancestors(links: DataFrame) -> DataFrame:
+    """(poi_id, top_id): the ancestor without a parent of every linked child; none for children of a loop.
+
+    Each round doubles the distance that a row looks up, so a chain of a thousand links
+    takes ten.  Rows that look into a loop move on for ever; the search ends when only they do.
+    """
+    up = saved(links.select(F.col("child_id").alias("poi_id"), F.col("parent_id").alias("top_id"), F.lit(True).alias("moved")))
+    moving = None
+    while True:
+        above = up.select(F.col("poi_id").alias("top_id"), F.col("top_id").alias("next_id"))
+        up = saved(up.join(above, "top_id", "left").select(
+            "poi_id", F.coalesce("next_id", "top_id").alias("top_id"), F.col("next_id").isNotNull().alias("moved")))
+        before, moving = moving, up.where("moved").count()
+        if moving in (0, before):
+            return up.where("NOT moved").select("poi_id", "top_id")
+
+
+def propose_parent_links(inside: DataFrame, places: DataFrame, links: DataFrame) -> DataFrame:
+    """Places without a parent that lie inside another place's polygon, and that place.
+
+    ``inside`` holds (child_id, parent_id, area_id).  A pair whose parent descends from
+    the child is left out, so no proposal closes a loop.
+    """
+    known = places.select(F.col("poi_id").alias("parent_id"))
+    below = top_ancestors(links).select(F.col("poi_id").alias("parent_id"), F.col("top_id").alias("child_id"))
+    return (inside.join(links.select("child_id"), "child_id", "left_anti").join(known, "parent_id", "left_semi")
+            .join(below, ["parent_id", "child_id"], "left_anti").select("child_id", "parent_id", "area_id"))
+
+
 # Reference SQL (DuckDB) over views ``places`` (the ingested place table) and
 # ``place_edges``: the counted links.
 RESOLVED_HIERARCHY_SQL = """

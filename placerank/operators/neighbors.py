@@ -13,6 +13,8 @@ which must equal the mentioned name exactly, inside the same cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,21 +70,42 @@ def neighbor_pairs(places: DataFrame, radius_m: float = 100.0) -> DataFrame:
     return pairs.select(F.col("a_poi_id").alias("a_id"), F.col("b_poi_id").alias("b_id"), "distance_m")
 
 
+#: Cells along the radius in which neighbours are summed up.
+CELLS_PER_RADIUS = 8
+
+
 def neighbor_counts(places: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """Per place, the other places of its city within ``radius_m`` metres.
 
-    Places are collapsed to distinct (city, x, y) points with a weight first,
-    so many places on one spot cost one row, not a quadratic block of pairs.
+    Places on one spot are one point with a weight, and points are gathered in cells an
+    eighth of the radius wide.  A cell wholly within a point's circle adds its sum and one
+    wholly outside is dropped, so only points in cells on the rim are compared one by one.
     """
     size = _cell_size(radius_m)
+    fine = size / (2 * CELLS_PER_RADIUS)
     located = places.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     pts = with_lonlat(located.groupBy("city", "x", "y").agg(F.count(F.lit(1)).alias("w")))
-    a = _prefixed(_copied_cells(pts, radius_m, size), "a_", ["x", "y", "lon", "lat"])
-    b = _prefixed(_home_cells(pts, size), "b_", ["lon", "lat", "w"])
-    near = (a.join(b, ["city", "cx", "cy"])
-            .where(_distance("a_", "b_") <= radius_m)
+    # Ground metres of a projected unit anywhere in the circle: at least, and at most (0.7% more on the ellipsoid).
+    turn, metres = 1.01 * radius_m / geo.EARTH_RADIUS_M, geo.EARTH_RADIUS_M / geo.SEMI_MAJOR
+    least = F.cos(F.least(F.abs("lat") + turn, F.lit(math.pi / 2))) * metres
+    most = F.cos(F.greatest(F.abs("lat") - turn, F.lit(0.0))) * metres * 1.007
+    a = _prefixed(_copied_cells(pts.withColumns({"least": least, "most": most}), radius_m, size), "a_", ["x", "y", "lon", "lat", "least", "most"])
+    middle = [((F.floor(F.col(c) / fine) + 0.5) * fine).alias(f"b_{c}") for c in "xy"]
+    b = _home_cells(pts, size).groupBy("city", "cx", "cy", *middle).agg(
+        F.sum("w").alias("b_w"), F.collect_list(F.struct("lon", "lat", "w")).alias("b_points"))
+    off = [F.abs(F.col(f"a_{c}") - F.col(f"b_{c}")) for c in "xy"]
+
+    def apart(more: float) -> Column:
+        dx, dy = (F.greatest(o + more, F.lit(0.0)) for o in off)
+        return F.sqrt(dx * dx + dy * dy)
+
+    whole = F.array(F.struct(F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"), F.col("b_w").alias("w")))
+    inside = apart(fine / 2) * F.col("a_most") <= radius_m * 0.999
+    near = (a.join(b, ["city", "cx", "cy"]).where(apart(-fine / 2) * F.col("a_least") <= radius_m * 1.001)
+            .select("city", "a_x", "a_y", "a_lon", "a_lat", F.explode(F.when(inside, whole).otherwise(F.col("b_points"))).alias("b"))
+            .where(F.col("b.lon").isNull() | (geo.ground_distance(F.col("a_lon"), F.col("a_lat"), F.col("b.lon"), F.col("b.lat")) <= radius_m))
             .groupBy("city", F.col("a_x").alias("x"), F.col("a_y").alias("y"))
-            .agg((F.sum("b_w") - 1).alias("neighbor_count")))
+            .agg((F.sum("b.w") - 1).alias("neighbor_count")))
     return (located.select("poi_id", "city", "x", "y")
             .join(near, ["city", "x", "y"], "left")
             .select("poi_id", "city", F.coalesce("neighbor_count", F.lit(0)).cast("bigint").alias("neighbor_count")))

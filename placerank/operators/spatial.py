@@ -291,30 +291,71 @@ def footprint_traffic(square: DataFrame, links: DataFrame, area_runs: DataFrame,
     return outlined.unionByName(box_traffic(chosen.where("gps_count IS NULL"), gps_cells))
 
 
+def area_cover(areas: DataFrame, cell: float, key: str = "area_id") -> DataFrame:
+    """(key, cx, cy, edges): the cells that each area touches.
+
+    ``edges`` is null where the whole cell lies inside the area.  Elsewhere it holds, per
+    polygon part that has an edge in the cell, the edges that the even-odd test of a
+    point there needs: those near its row of cells and not left of it.
+    """
+    xmin, xmax, ymin, ymax = W.bbox(F.col("parts"))
+    shapes = areas.select(key, W.part_edges(F.col("parts")).alias("edges"),
+                          F.sequence(cell_of(xmin, cell), cell_of(xmax, cell)).alias("columns"),
+                          F.sequence(cell_of(ymin, cell), cell_of(ymax, cell)).alias("rows"))
+    rows = shapes.select(key, "edges", "columns", F.explode("rows").alias("cy"))
+
+    def keep(test) -> Column:
+        return F.transform("edges", lambda part: F.filter(part, test))
+
+    low, high = F.col("cy") * cell - 1, (F.col("cy") + 1) * cell + 1
+    near = keep(lambda e: (F.greatest(e["y1"], e["y2"]) >= low) & (F.least(e["y1"], e["y2"]) <= high))
+    cells = rows.select(key, "cy", near.alias("edges"), F.explode("columns").alias("cx"))
+    left, right = F.col("cx") * cell - 1, (F.col("cx") + 1) * cell + 1
+    cells = cells.select(key, "cx", "cy", keep(lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges"))
+
+    def crossed(part):
+        return F.exists(part, lambda e: F.least(e["x1"], e["x2"]) <= right)
+
+    middle = [(F.col(c) + 0.5) * cell for c in ("cx", "cy")]
+    whole = F.exists("edges", lambda part: ~crossed(part) & W.strictly_inside(*middle, part))
+    return cells.select(key, "cx", "cy", F.when(~whole, F.filter("edges", crossed)).alias("edges")).where(
+        F.col("edges").isNull() | (F.size("edges") > 0))
+
+
+def inside_edges() -> Column:
+    """Whether the point (x, y) lies strictly inside a part of ``edges``."""
+    return F.exists("edges", lambda part: W.strictly_inside(F.col("x"), F.col("y"), part))
+
+
 def points_in_areas(areas: DataFrame, gps: DataFrame, cell: float = 1000.0) -> DataFrame:
     """GPS rows strictly inside each area, with traffic totals.
 
     GPS rows are first collapsed to distinct points (a hot point becomes one
-    row).  Points meet areas on coarse cells; each cell carries the edges that
-    reach its row of cells, all that the exact even-odd test needs there.
+    row).  A cell inside an area adds the sums of all its points; only points in
+    cells that an edge touches are tested.
     """
+    totals = [F.sum("rows").cast("bigint").alias("rows"), F.sum("total").cast("bigint").alias("total")]
     pts = (gps_points(gps).groupBy("x", "y")
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("gps_count").alias("total"))
            .withColumn("cx", cell_of(F.col("x"), cell)).withColumn("cy", cell_of(F.col("y"), cell)))
-    xmin, xmax, ymin, ymax = W.bbox(F.col("parts"))
-    shapes = areas.select("area_id", W.part_edges(F.col("parts")).alias("edges"),
-                          F.sequence(cell_of(xmin, cell), cell_of(xmax, cell)).alias("columns"),
-                          F.sequence(cell_of(ymin, cell), cell_of(ymax, cell)).alias("rows"))
-    rows = shapes.select("area_id", "edges", "columns", F.explode("rows").alias("cy"))
-    low, high = F.col("cy") * cell - 1, (F.col("cy") + 1) * cell + 1
-    near = F.transform("edges", lambda part: F.filter(
-        part, lambda e: (F.greatest(e["y1"], e["y2"]) >= low) & (F.least(e["y1"], e["y2"]) <= high)))
-    cells = rows.select("area_id", "cy", near.alias("edges"), F.explode("columns").alias("cx"))
-    inside = F.exists("edges", lambda part: W.strictly_inside(F.col("x"), F.col("y"), part))
-    return (cells.join(pts, ["cx", "cy"]).where(inside)
-            .groupBy("area_id")
-            .agg(F.sum("rows").cast("bigint").alias("point_rows"),
-                 F.sum("total").cast("bigint").alias("gps_count")))
+    cover = area_cover(areas, cell)
+    whole = cover.where("edges IS NULL").join(pts.groupBy("cx", "cy").agg(*totals), ["cx", "cy"])
+    partly = cover.where("edges IS NOT NULL").join(pts, ["cx", "cy"]).where(inside_edges())
+    found = whole.select("area_id", "rows", "total").unionByName(partly.select("area_id", "rows", "total"))
+    return found.groupBy("area_id").agg(*totals).select(
+        "area_id", F.col("rows").alias("point_rows"), F.col("total").alias("gps_count"))
+
+
+def places_in_outlines(places: DataFrame, links: DataFrame, cell: float = 1000.0) -> DataFrame:
+    """(child_id, parent_id, area_id): places strictly inside the polygon that outlines another place.
+
+    ``links`` are area-place links; each keeps its own polygon, also where an area id repeats.
+    """
+    outlines = links.select(F.struct(F.col("poi_id").alias("parent_id"), "area_id").alias("outline"), W.parse_parts(F.col("wkt")).alias("parts"))
+    pts = places.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        F.col("poi_id").alias("child_id"), "x", "y", cell_of(F.col("x"), cell).alias("cx"), cell_of(F.col("y"), cell).alias("cy"))
+    return area_cover(outlines, cell, "outline").join(pts, ["cx", "cy"]).where(
+        (F.col("edges").isNull() | inside_edges()) & (F.col("child_id") != F.col("outline.parent_id"))).select("child_id", "outline.*")
 
 
 # Reference SQL (DuckDB) over the raw ``gps_traffic`` table: rows and traffic per 50-unit cell.
