@@ -34,6 +34,12 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return ordered.join(F.broadcast(parts), "_part").withColumn(name, place).drop("_at", "_part", "_before")
 
 
+def first_of(rows: DataFrame, group: list[str], order: list[Column], most: int) -> DataFrame:
+    """The first ``most`` rows of each group with their position; Spark drops the others before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("position", place).where(F.col("position") <= most)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than cores.
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placerank.functions import geo
-from placerank.operators import (accounting, adjust, calibration, duplicates, hierarchy, names, nearest, neighbors, ranking,
-                                 scoring, search, spatial)
+from placerank.operators import (accounting, adjust, calibration, duplicates, hierarchy, names, nearest, neighbors, publishing,
+                                 ranking, scoring, search, spatial)
 from placerank.operators import features as feat
 from placerank.plans.pipeline import Pipeline
 from placerank.session import materialize, output_path, output_root, path_exists
@@ -118,6 +118,13 @@ def resolved_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir, False, reviews=False).links
 
 
+def propose_parent_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places without a parent that lie inside another place's polygon, with that place."""
+    p = Pipeline(spark, data_dir, reviews=False)
+    p.links = materialize(p.links)
+    return hierarchy.propose_parent_links(spatial.places_in_outlines(p.places, p.area_links), p.places, p.links)
+
+
 def structure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Children by kind per parent; written to ``structure``."""
     return _write(Pipeline(spark, data_dir, False, reviews=False).structure, output_path(spark, "structure", out_dir))
@@ -560,6 +567,34 @@ def rank_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+# -- published ranks -------------------------------------------------------------
+
+def map_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out each ranked place stays on the map."""
+    p = Pipeline(spark, data_dir)
+    return publishing.map_zoom_levels(p.adjusted, p.places)
+
+
+def suggest_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion lists of the search box: the ten most important places per city and typed text."""
+    p = Pipeline(spark, data_dir)
+    keys = search.search_keys(p.places, *names.script_mapping(p.table("script_pairs")))
+    return publishing.suggest_places(keys, p.adjusted, p.features)
+
+
+def audit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which past run applied which hand-set rank to which place."""
+    p = Pipeline(spark, data_dir, reviews=False)
+    return publishing.audit_overrides(p.table("ranking_runs"), p.table("override_log"), p.places)
+
+
+def trending_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day, the ten places whose searches rose most over the week before."""
+    p = Pipeline(spark, data_dir, reviews=False)
+    keys = search.search_keys(p.places, *names.script_mapping(p.table("script_pairs")))
+    return search.trending_places(keys, p.table("search_log"), p.places)
+
+
 # -- exports ---------------------------------------------------------------------
 
 EXPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [

@@ -39,6 +39,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("poi_id", S), ("source", S), ("editor", S), ("note", S),
         ("edited_on", S), ("override_rank", I),
     ),
+    "override_log": _schema(
+        ("override_id", L), ("poi_id", S), ("override_rank", I),
+        ("valid_from", T.TimestampType()), ("expires_at", T.TimestampType()),
+    ),
+    "ranking_runs": _schema(("run_id", L), ("started_at", T.TimestampType()), ("city", S)),
     "score_rules": _schema(
         ("category", S), ("sub_category", S), ("category_score", I), ("tag_spec", S),
         *[(c, S) for c in SPEC_COLUMNS],
