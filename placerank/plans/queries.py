@@ -595,6 +595,28 @@ def trending_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.trending_places(keys, p.table("search_log"), p.places)
 
 
+PUBLISHED = T.StructType([T.StructField(n, T.StringType()) for n in ("poi_id", "city", "category")])
+
+
+def republish_city(spark: SparkSession, data_dir: str, out_dir: str, city: str = RERANK_CITY) -> DataFrame:
+    """Replace one city in everything that an earlier full run and place export published under ``out_dir``.
+
+    Places that the tables of ``data_dir`` no longer hold leave the export and all rank
+    tables, with the folders of categories that the city lost.  Returns the export, the
+    importance ranks and the final ranks with all cities.
+    """
+    refresh_city_ranks(spark, data_dir, out_dir, city)
+    export_by_city_category(spark, data_dir, out_dir, city)
+    found = []
+    for table, folder, rank, keys in [("places", "exports/by_city_category", None, ["city", "category"]),
+                                      ("importance", "importance_ranks", "rank", ["city", "category"]), ("final", "final_ranks", "final_rank", ["city"])]:
+        schema = T.StructType([*PUBLISHED.fields, *([T.StructField(rank, T.IntegerType())] if rank else [])])
+        rows = partitioned.read_by_key(spark, f"{out_dir}/{folder}", schema, keys)
+        found.append(rows.select(F.lit(table).alias("published_table"), "poi_id", "city", "category",
+                                 (F.col(rank) if rank else F.lit(None).cast("int")).alias("rank")))
+    return reduce(DataFrame.union, found)
+
+
 # -- exports ---------------------------------------------------------------------
 
 EXPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
