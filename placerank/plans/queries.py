@@ -69,7 +69,7 @@ def duplicate_place_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     rank = place_feed.feed_rank(F.col("feed"))
     grouped = lines.groupBy("poi_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("line").alias("distinct_lines"),
+        F.count_distinct(F.sha2("line", 256)).alias("distinct_lines"),
         F.collect_set(F.struct(rank.alias("r"), "feed")).alias("_feeds"),
         F.min(F.struct(rank.alias("r"), F.col("line_id").alias("l"))).alias("_first"))
     return grouped.where("line_count >= 2").select(

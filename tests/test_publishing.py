@@ -78,6 +78,10 @@ def test_each_run_applies_the_entries_in_force(spark):
             if held and (city is None or city == home):
                 want[run, poi] = (-min(held)[0], min(held)[2], len(held))
     assert got == want
+    nothing = publishing.audit_overrides(spark.createDataFrame([], "run_id long, started_at timestamp, city string"), spark.createDataFrame(
+        log, "override_id long, poi_id string, override_rank int, valid_from timestamp, expires_at timestamp"),
+        spark.createDataFrame(places, "poi_id string, city string"))
+    assert nothing.isEmpty()
 
 
 def test_trending_places(spark):
