@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placerank.operators.spatial import read_areas, read_points
+from placerank.operators.util import large
 from placerank.sources.place_feed import parse_lines, place_fields
 
 
@@ -37,18 +38,18 @@ def account_for_inputs(places: DataFrame, links: DataFrame, tables: dict[str, Da
     """
     polygon = F.coalesce(F.size("parts") > 0, F.lit(False))
     areas = F.when(~F.col("well_formed"), "malformed").when(~polygon, "no polygon").otherwise("used")
-    linked = links.join(places.select(F.col("poi_id").alias("child_id"), F.col("guid").alias("child_guid")), "child_id").select(
+    linked = links.join(large(places.select(F.col("poi_id").alias("child_id"), F.col("guid").alias("child_guid"))), "child_id").select(
         "child_guid", F.lit(True).alias("linked"))
     known = places.select("poi_id", F.lit(True).alias("known"))
 
     def valued(name: str, value: str) -> DataFrame:
         fate = F.when(F.col("known").isNull(), "unknown place").when(F.col(value).isNull(), "no value").otherwise("used")
-        return fates(tables[name].join(known, "poi_id", "left"), name, fate)
+        return fates(tables[name].join(large(known), "poi_id", "left"), name, fate)
 
     return reduce(DataFrame.union, [
         place_line_fates(tables["place_xml"]),
         fates(read_areas(tables["area_xml"]), "area_xml", areas),
-        fates(tables["place_edges"].join(linked, "child_guid", "left"), "place_edges",
+        fates(tables["place_edges"].join(large(linked), "child_guid", "left"), "place_edges",
               F.when(F.col("linked"), "used").otherwise("unresolved")),
         fates(read_points(tables["gps_traffic"]), "gps_traffic", F.when(F.col("usable"), "used").otherwise("unusable")),
         valued("search_hits", "hit_count"),

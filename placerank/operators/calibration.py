@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placerank.operators.scoring import SCORE_NAMES, WEIGHT_COLUMNS
+from placerank.operators.util import large
 
 FITTED = "category string, places long, weights array<double>, intercept double, rmse double"
 
@@ -46,7 +47,7 @@ def calibrate_weights(scores: DataFrame, hand_ranks: DataFrame) -> DataFrame:
     is one row of fixed size by the time its weights are fitted.
     """
     values = F.concat(F.transform("scores", lambda s: F.coalesce(s.cast("double"), F.lit(0.0))), F.array(F.col("override_rank").cast("double")))
-    rows = scores.join(hand_ranks.where("override_rank BETWEEN 1 AND 5"), "poi_id").where("category IS NOT NULL").select(
+    rows = scores.join(large(hand_ranks.where("override_rank BETWEEN 1 AND 5")), "poi_id").where("category IS NOT NULL").select(
         "category", values.alias("v"))
     n = len(SCORE_NAMES) + 1
     v = F.col("v")

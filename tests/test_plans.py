@@ -1,5 +1,7 @@
 """Physical plans: no cartesian or nested-loop joins, no row-at-a-time Python."""
 
+import re
+
 import pytest
 
 from placerank.operators import spatial
@@ -26,6 +28,13 @@ def test_no_forbidden_operators(pipe, table):
         assert op not in text, (table, op)
 
 
+@pytest.mark.parametrize("table", TABLES)
+def test_only_lookup_tables_are_broadcast(pipe, table):
+    joins = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan_text(getattr(pipe, table)))
+    keys = {tuple(dict.fromkeys(re.findall(r"(\w+)#", own))) for own in joins}
+    assert keys <= {("category", "sub_category"), ("city",)}
+
+
 def test_neighbour_jobs_are_equi_joins(spark, small_dir, pipe):
     for df in (q.neighbor_pairs(spark, small_dir), q.neighbor_counts(spark, small_dir),
                spatial.points_in_areas(pipe.areas, pipe.table("gps_traffic"))):
