@@ -189,3 +189,12 @@ def test_search_stream_with_late_rows_and_restart(spark, pipe):
         F.count(F.lit(1)).alias("searches"))
     cols = ["day", "query", "searches"]
     assert_same_rows(rows_of(got, cols), rows_of(expected, cols))
+
+
+def test_streams_read_many_small_files_in_one_batch(spark, pipe):
+    base = _fresh("stream-backlog-")
+    for name, run, more in [("search_log", streams.search_query_counts_stream, {}), ("place_xml", streams.place_ingest_stream, {"quarantine": f"{base}/quarantine"})]:
+        pipe.table(name).repartition(12).write.parquet(f"{base}/{name}")
+        run(spark, f"{base}/{name}", table=f"{base}/{name}-table", checkpoint=f"{base}/{name}-ckpt", **more)
+        # The search stream ends with a batch without rows, which moves its watermark on.
+        assert len(os.listdir(f"{base}/{name}-table")) <= 2
