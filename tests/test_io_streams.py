@@ -117,6 +117,17 @@ def test_rerank_one_city_touches_only_that_city(spark, data_dir):
     assert sorted(rows) == sorted(expected)
 
 
+def test_rerank_by_default_leaves_the_full_ranking_alone(spark, small_dir, monkeypatch):
+    def stop(spark, data_dir, out):
+        raise LookupError(out)
+
+    monkeypatch.setattr(q, "rank_places_full", stop)
+    monkeypatch.setattr(q, "path_exists", lambda spark, path: False)
+    with pytest.raises(LookupError) as ranked:
+        q.rerank_one_city(spark, small_dir)
+    assert ranked.value.args[0] != q.ranking_root(spark, small_dir)
+
+
 def _split_to_files(df, folder, parts, order_col):
     """Write ``df`` as ``parts`` Parquet files in ``order_col`` order, mtimes rising."""
     rows = df.orderBy(order_col).collect()
