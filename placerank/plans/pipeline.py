@@ -43,7 +43,7 @@ class Pipeline:
 
     @cached_property
     def areas(self) -> DataFrame:
-        return spatial.parse_areas(self.table("area_xml"))
+        return self._shared(spatial.parse_areas(self.table("area_xml")))
 
     # -- hierarchy ---------------------------------------------------------
     @cached_property
@@ -100,9 +100,9 @@ class Pipeline:
     def area_totals(self) -> DataFrame:
         cells = spatial.gps_cell_counts(self.table("gps_traffic"), spatial.AREA_CELL)
         totals = spatial.run_traffic(self._shared(spatial.raster_runs(self.areas, spatial.AREA_CELL)), cells)
-        return totals.join(large(self.areas.select("area_id", "name", "city", "category", "sub_category", "wkt")),
+        return self._shared(totals.join(large(self.areas.select("area_id", "name", "city", "category", "sub_category", "wkt")),
                            "area_id").select("area_id", "name", "city", "category", "sub_category", "wkt",
-                                             "gps_count")
+                                             "gps_count"))
 
     # -- features and scores ------------------------------------------------
     @cached_property
