@@ -209,3 +209,16 @@ def test_streams_read_many_small_files_in_one_batch(spark, pipe):
         run(spark, f"{base}/{name}", table=f"{base}/{name}-table", checkpoint=f"{base}/{name}-ckpt", **more)
         # The search stream ends with a batch without rows, which moves its watermark on.
         assert len(os.listdir(f"{base}/{name}-table")) <= 2
+
+
+def test_place_stream_parses_each_line_once(spark, monkeypatch):
+    """The place table and the quarantine come from one parse of a batch."""
+    base = _fresh("stream-parse-")
+    lines = [(1, "base", "<POI><SRC_NAME>a</SRC_NAME><DATAID>1</DATAID></POI>"), (2, "own", "<POI><DATAID>2</POI>")]
+    spark.createDataFrame(lines, "line_id long, feed string, line string").coalesce(1).write.parquet(f"{base}/lines")
+    parsed, parse = [], place_feed.parse_lines
+    monkeypatch.setattr(place_feed, "parse_lines", lambda *args: parsed.append(1) or parse(*args))
+    got = streams.place_ingest_stream(spark, f"{base}/lines", f"{base}/table", f"{base}/quarantine", f"{base}/ckpt")
+    assert [r.poi_id for r in got.collect()] == ["1_1"]
+    assert [r.line_id for r in spark.read.parquet(f"{base}/quarantine").collect()] == [2]
+    assert len(parsed) == 1
