@@ -144,7 +144,9 @@ def lloyd(vectors: DataFrame) -> tuple[Centres, Centres]:
     """
     spark, centres = vectors.sparkSession, start_centres(vectors)
     size = centres.at.shape[2]
-    vectors = materialize(vectors.select("group", "vec", "w", F.transform("vec", lambda v: (v * F.col("w")).cast(EXACT)).alias("mass")))
+    # Every round reads all vectors, and a few megabytes of them in one file would keep one core busy.
+    tasks = max(spark.sparkContext.defaultParallelism, vectors.rdd.getNumPartitions())
+    vectors = materialize(vectors.repartition(tasks).select("group", "vec", "w", F.transform("vec", lambda v: (v * F.col("w")).cast(EXACT)).alias("mass")))
     means = Centres(centres.groups, centres.at.copy(), centres.filled)
     seen, active = [set() for _ in centres.groups], np.ones(len(centres.groups), bool)
     while active.any():

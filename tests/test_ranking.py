@@ -114,6 +114,16 @@ def test_clusters_of_equal_distance_come_to_an_end(spark):
     assert ranking.importance_labels(df.limit(0)).count() == 0
 
 
+def test_every_clustering_round_uses_all_cores(spark, monkeypatch):
+    written, write = [], clustering.materialize
+    monkeypatch.setattr(clustering, "materialize", lambda df: written.append(write(df)) or written[-1])
+    rows = spark.range(0, 4000, 1, 1).select(F.lit("a").alias("city"), F.array(F.col("id").cast("double")).alias("v"))
+    sizes = clustering.group_sizes(rows, ["city"], "v", "single")
+    assert clustering.fit_groups(rows, ["city"], "v", sizes).count() == 4000
+    vectors = next(t for t in written if "mass" in t.columns)
+    assert vectors.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_cost_sweep_bounds(pipe):
     weighted = pipe.weighted.collect()
     groups = _groups(weighted, lambda r: (r.city, r.category))
