@@ -44,7 +44,7 @@ def value_rank(rows: DataFrame, count_col: str, rank_col: str, keys=CITY_KEYS) -
     vals = rows.withColumn("v", F.array(log_value(count_col)))
     sizes = C.group_sizes(vals, keys, "v", "single")
     labelled = C.fit_groups(vals.select(*keys, "v"), keys, "v", sizes).drop("value")
-    out = C.label_rows(vals, keys, "v", labelled)
+    out = C.label_rows(vals, keys, "v", large(labelled))
     out = out.withColumn("value", F.col("v")[0]).withColumn("_rank", F.col("rank").cast("int"))
     return out.drop("v", "cluster", "centre", "rank").withColumnRenamed("_rank", rank_col)
 

@@ -136,6 +136,38 @@ def test_cost_sweep_bounds(pipe):
             assert r.cost == pytest.approx(0.0, abs=1e-9)
 
 
+def _counts(spark):
+    rng = np.random.default_rng(1)
+    rows = [(city, int(n)) for city, size, most in [("a", 900, 1e5), ("b", 800, 40), ("c", 8, 30), (None, 90, 1e9)]
+            for n in np.exp(rng.uniform(0, np.log(most), size))]
+    return spark.createDataFrame(rows, "city string, n long").select("city", F.array(F.log10("n")).alias("v"))
+
+
+def test_clusters_of_numbers_take_few_jobs(spark):
+    rows = _counts(spark)
+    spark.sparkContext.setJobGroup("numbers", "clusters of numbers")
+    try:
+        fitted = clustering.fit_groups(rows, ["city"], "v", clustering.group_sizes(rows, ["city"], "v", "single")).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert fitted == rows.distinct().count()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("numbers")) < 60
+
+
+def test_clusters_of_numbers_are_those_of_vectors(spark, monkeypatch):
+    rows = _counts(spark)
+    sizes = clustering.group_sizes(rows, ["city"], "v", "single")
+
+    def fitted():
+        return sorted(map(repr, clustering.fit_groups(rows, ["city"], "v", sizes).collect()))
+
+    whole = fitted()
+    monkeypatch.setattr(clustering, "RUNS", 40)
+    assert fitted() == whole
+    monkeypatch.setattr(clustering, "lloyd_on_line", clustering.lloyd)
+    assert fitted() == whole
+
+
 def test_cluster_counts(pipe):
     out = ranking.choose_cluster_counts(pipe.weighted, pipe.scores, pipe.area_totals).collect()
     for r in out:
